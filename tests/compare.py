@@ -29,9 +29,16 @@ def _normalise(df: pd.DataFrame, columns) -> pd.DataFrame:
 
 
 def _sort_key(v):
-    if v is None or (isinstance(v, float) and np.isnan(v)):
-        return (0, "")
-    return (1, repr(v) if not isinstance(v, (int, float, np.integer, np.floating)) else float(v))
+    if isinstance(v, (list, tuple)):
+        return (3, 0.0, repr(v))
+    try:
+        if pd.isna(v):
+            return (0, 0.0, "")
+    except (TypeError, ValueError):
+        pass
+    if isinstance(v, (bool, np.bool_, int, float, np.integer, np.floating)):
+        return (1, float(v), "")
+    return (2, 0.0, str(v))
 
 
 def assert_same_rows(spark_df, sql: str, tables_dir: str, sort_by=None, rtol=1e-9, atol=1e-6):
