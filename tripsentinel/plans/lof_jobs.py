@@ -109,13 +109,19 @@ WHERE passenger_count IS NOT NULL AND trip_duration IS NOT NULL AND metres IS NO
 
 
 def _knn_sql(points_sql: str, k: int) -> str:
+    # Top-k per point with a bounded aggregate (ties to the smaller id), so
+    # the pairs stream through instead of being sorted as a whole.
     return f"""
-SELECT a.id, CAST(row_number() OVER (PARTITION BY a.id ORDER BY
-           (a.x - b.x) * (a.x - b.x) + (a.y - b.y) * (a.y - b.y) + (a.z - b.z) * (a.z - b.z), b.id) AS INTEGER) AS rank,
-       b.id AS neighbour_id,
-       sqrt((a.x - b.x) * (a.x - b.x) + (a.y - b.y) * (a.y - b.y) + (a.z - b.z) * (a.z - b.z)) AS distance
-FROM ({points_sql}) a JOIN ({points_sql}) b ON a.id <> b.id
-QUALIFY rank <= least({k}, (SELECT count(*) FROM ({points_sql})) - 1)
+WITH p AS ({points_sql}),
+nn AS (
+  SELECT a.id,
+         min_by(struct_pack(nid := b.id, d2 := (a.x - b.x) * (a.x - b.x) + (a.y - b.y) * (a.y - b.y) + (a.z - b.z) * (a.z - b.z)),
+                struct_pack(d2 := (a.x - b.x) * (a.x - b.x) + (a.y - b.y) * (a.y - b.y) + (a.z - b.z) * (a.z - b.z), nid := b.id),
+                {k}) AS l
+  FROM p a JOIN p b ON a.id <> b.id
+  GROUP BY a.id)
+SELECT id, CAST(r AS INTEGER) AS rank, l[r].nid AS neighbour_id, sqrt(l[r].d2) AS distance
+FROM nn, LATERAL (SELECT unnest(generate_series(1, len(l))) AS r)
 """
 
 
