@@ -77,3 +77,13 @@ def test_iterated_lof_step_laws(spark):
     s3 = s["is_anomaly_step_3"].notna()
     if s3.any():
         assert (s3 == (s["is_anomaly_step_2"] == -1)).all()
+
+
+def test_lof_from_neighbour_table_matches_passes(spark):
+    from tripsentinel.operators.lof import lof_from_neighbours
+
+    pdf = random_points(11, 300, 20)
+    df = spark.createDataFrame(pdf)
+    a = lof_from_neighbours(knn_join(df, ["a", "b", "c"], 12), 12).toPandas().set_index("id").sort_index()
+    b = local_outlier_factor(df, ["a", "b", "c"], 12).toPandas().set_index("id").sort_index()
+    assert np.allclose(a["lof"], b["lof"], rtol=1e-9)

@@ -83,8 +83,14 @@ def build_kd_tree(sample: np.ndarray, depth: int) -> KdTree:
     return KdTree(depth, dims, thresholds)
 
 
-def _candidate_leaves(x: np.ndarray, lo: np.ndarray, hi: np.ndarray, counts: np.ndarray, need: int) -> list:
-    """Leaves whose box may hold one of the ``need - 1`` nearest other points."""
+def _candidate_leaves(
+    x: np.ndarray, lo: np.ndarray, hi: np.ndarray, counts: np.ndarray, need: int, own: np.ndarray | None = None
+) -> list:
+    """Leaves whose box may hold one of the ``need - 1`` nearest other points.
+
+    The radius bound is the smaller of the box bound and ``own`` (each
+    query's exact k-th distance inside its own leaf, inf when unknown).
+    """
     out = []
     for start in range(0, len(x), 1024):
         q = x[start : start + 1024, None, :]
@@ -96,55 +102,109 @@ def _candidate_leaves(x: np.ndarray, lo: np.ndarray, hi: np.ndarray, counts: np.
         cum = np.cumsum(counts[order], axis=1)
         pos = np.minimum((cum < need).sum(axis=1), len(counts) - 1)
         ub2 = np.take_along_axis(maxd2, order, axis=1)[np.arange(len(q)), pos]
+        if own is not None:
+            o = own[start : start + 1024]
+            ub2 = np.minimum(ub2, np.where(np.isfinite(o), o * o, np.inf))
         # Widen by a relative 1e-9 so rounding never drops a leaf at the bound.
         ok = mind2 <= ub2[:, None] * (1 + 1e-9) + 1e-12
         out.extend(np.nonzero(row)[0].astype(np.int32).tolist() for row in ok)
     return out
 
 
-def _top_k(qid, qx, pid, px, k: int) -> pd.DataFrame:
-    """k nearest of each query among the points, ties to smaller id."""
+def _block_size(m: int) -> int:
+    return int(max(16, min(2048, 4_000_000 // max(m, 1))))
+
+
+def _chosen(qid, qb, pid, px, kk):
+    """Squared distances of a query block to all points and the mask of each
+    query's k nearest (self excluded, ties at the k-th distance to smaller
+    ids; points must be sorted by id)."""
+    d2 = np.zeros((len(qb), len(pid)))
+    for d in range(qb.shape[1]):
+        diff = qb[:, d, None] - px[None, :, d]
+        d2 += diff * diff
+    # Points are sorted by id: find each query's own row by binary search
+    # rather than comparing ids across the whole block.
+    pos = np.minimum(np.searchsorted(pid, qid), len(pid) - 1)
+    own = pid[pos] == qid
+    d2[np.nonzero(own)[0], pos[own]] = np.inf
+    kth = np.partition(d2, kk - 1, axis=1)[:, kk - 1]
+    below = d2 < kth[:, None]
+    at = d2 == kth[:, None]
+    room = kk - below.sum(axis=1)
+    chosen = below | (at & (np.cumsum(at, axis=1) <= room[:, None]))
+    return d2, kth, chosen
+
+
+def _reduce(mode: str, qid, qx, pid, px, attr, kk: int) -> pd.DataFrame:
+    """Per-query result of one neighbour pass.
+
+    mode 'knn' -> (id, rank, neighbour_id, distance) rows;
+    'kdist'   -> (id, value) with the distance to the k-th neighbour;
+    'lrd'     -> (id, value) = 1 / (mean max(attr_o, d(q, o)) + 1e-10), attr = k-distance;
+    'mean'    -> (id, value) = mean attr_o over the neighbours.
+    """
     order = np.argsort(pid, kind="stable")
     pid, px = pid[order], px[order]
-    m = len(pid)
-    block = int(max(16, min(2048, 4_000_000 // max(m, 1))))
-    ids, ranks, nids, dists = [], [], [], []
+    attr = attr[order] if attr is not None else None
+    block = _block_size(len(pid))
+    rows = []
     for start in range(0, len(qid), block):
-        qb = qx[start : start + block]
-        d2 = np.zeros((len(qb), m))
-        for d in range(qx.shape[1]):
-            diff = qb[:, d, None] - px[None, :, d]
-            d2 += diff * diff
-        own = qid[start : start + block, None] == pid[None, :]
-        d2[own] = np.inf
-        kk = min(k, m - 1) if m > 0 else 0
-        if kk <= 0:
-            continue
-        kth = np.partition(d2, kk - 1, axis=1)[:, kk - 1]
-        for r in range(len(qb)):
-            cand = np.nonzero(d2[r] <= kth[r])[0]
-            # Points are sorted by id, so a stable sort by distance keeps
-            # ties in id order.
-            sel = cand[np.argsort(d2[r, cand], kind="stable")][:kk]
-            ids.append(np.repeat(qid[start + r], len(sel)))
-            ranks.append(np.arange(1, len(sel) + 1, dtype=np.int32))
-            nids.append(pid[sel])
-            dists.append(np.sqrt(d2[r, sel]))
-    if not ids:
-        return pd.DataFrame({"id": [], "rank": [], "neighbour_id": [], "distance": []}).astype(
-            {"id": object, "rank": np.int32, "neighbour_id": object, "distance": np.float64}
-        )
-    return pd.DataFrame(
-        {
-            "id": np.concatenate(ids),
-            "rank": np.concatenate(ranks),
-            "neighbour_id": np.concatenate(nids),
-            "distance": np.concatenate(dists),
-        }
-    )
+        qb_id = qid[start : start + block]
+        d2, kth, chosen = _chosen(qb_id, qx[start : start + block], pid, px, kk)
+        if mode == "kdist":
+            rows.append(pd.DataFrame({"id": qb_id, "value": np.sqrt(kth)}))
+        elif mode == "lrd":
+            reach = np.where(chosen, np.maximum(attr[None, :], np.sqrt(d2)), 0.0)
+            rows.append(pd.DataFrame({"id": qb_id, "value": 1.0 / (reach.sum(axis=1) / kk + 1e-10)}))
+        elif mode == "mean":
+            total = np.where(chosen, attr[None, :], 0.0).sum(axis=1)
+            rows.append(pd.DataFrame({"id": qb_id, "value": total / kk}))
+        else:
+            # Exactly kk chosen per row; nonzero walks each row in id order,
+            # and a stable sort by distance keeps ties in that order.
+            r_idx, c_idx = np.nonzero(chosen)
+            cols = c_idx.reshape(len(qb_id), kk)
+            dist = d2[r_idx, c_idx].reshape(len(qb_id), kk)
+            order = np.argsort(dist, axis=1, kind="stable")
+            cols = np.take_along_axis(cols, order, axis=1)
+            dist = np.take_along_axis(dist, order, axis=1)
+            rows.append(
+                pd.DataFrame(
+                    {
+                        "id": np.repeat(qb_id, kk),
+                        "rank": np.tile(np.arange(1, kk + 1, dtype=np.int32), len(qb_id)),
+                        "neighbour_id": pid[cols.ravel()],
+                        "distance": np.sqrt(dist.ravel()),
+                    }
+                )
+            )
+    if rows:
+        return pd.concat(rows, ignore_index=True)
+    if mode == "knn":
+        return pd.DataFrame({"id": pd.Series([], dtype=object), "rank": pd.Series([], dtype=np.int32),
+                             "neighbour_id": pd.Series([], dtype=object), "distance": pd.Series([], dtype=float)})
+    return pd.DataFrame({"id": pd.Series([], dtype=object), "value": pd.Series([], dtype=float)})
+
 
+@dataclass
+class NeighbourPlan:
+    """Placement of the points for repeated exact neighbour passes.
+
+    ``placed`` holds every point with its leaf; ``queries`` every point with
+    its (leaf, chunk) group; ``pairs`` lists, per group, the leaves whose
+    points can be neighbours of its queries. All three are materialised in
+    the checkpoint folder, so passes reuse them.
+    """
 
-def knn_join(
+    placed: DataFrame
+    queries: DataFrame
+    pairs: DataFrame
+    dims: list
+    k: int
+
+
+def plan_neighbours(
     points: DataFrame,
     dims: list[str],
     k: int,
@@ -153,15 +213,10 @@ def knn_join(
     max_leaves: int = 4096,
     queries_per_task: int = 4096,
     sample_size: int = 100_000,
+    own_leaf_limit: int = 20_000,
     seed: int = 17,
-) -> DataFrame:
-    """Exact k nearest other points of every point.
-
-    ``points`` has a unique string ``id`` and non-null numeric ``dims``.
-    Returns (id, rank, neighbour_id, distance) with rank 1..min(k, n-1),
-    ordered by (distance, neighbour_id). ``n_points`` may be passed when the
-    caller already knows the row count.
-    """
+) -> NeighbourPlan | None:
+    """Build the leaf placement for k = min(k, n - 1); None when n < 2."""
     pts = points.select(F.col("id").cast("string").alias("id"), *[F.col(d).cast("double").alias(d) for d in dims])
     # Several passes read the points; materialise them once in the shared
     # checkpoint folder instead of recomputing their lineage each time.
@@ -170,8 +225,10 @@ def knn_join(
     kk = min(k, n - 1)
     spark = pts.sparkSession
     if kk < 1:
-        return spark.createDataFrame([], KNN_SCHEMA)
-    leaf_size = leaf_size or max(4 * kk, 1024)
+        return None
+    # Leaves end up between half and all of leaf_size points; 2.5k keeps
+    # every leaf above k + 1 points so the own-leaf bound applies.
+    leaf_size = leaf_size or max(int(2.5 * kk), 256)
     depth = max(0, min(int(math.ceil(math.log2(max(n / leaf_size, 1)))), int(math.log2(max_leaves))))
 
     frac = min(1.0, sample_size / max(n, 1))
@@ -185,7 +242,7 @@ def knn_join(
         x = np.column_stack([c.to_numpy(dtype=np.float64) for c in cols])
         return pd.Series(tree.leaf_of(x).astype(np.int32))
 
-    placed = pts.withColumn("__leaf", leaf_udf(*[F.col(d) for d in dims]))
+    placed = cut_lineage(pts.withColumn("__leaf", leaf_udf(*[F.col(d) for d in dims])))
     stats = (
         placed.groupBy("__leaf")
         .agg(
@@ -205,46 +262,93 @@ def knn_join(
 
     @F.pandas_udf(T.ArrayType(T.IntegerType()))
     def candidates_udf(*cols: pd.Series) -> pd.Series:
-        x = np.column_stack([c.to_numpy(dtype=np.float64) for c in cols])
-        cand = _candidate_leaves(x, lo, hi, counts, need)
+        x = np.column_stack([c.to_numpy(dtype=np.float64) for c in cols[:-1]])
+        cand = _candidate_leaves(x, lo, hi, counts, need, cols[-1].to_numpy(dtype=np.float64))
         return pd.Series([leaf_ids[c].astype(np.int32).tolist() for c in cand])
 
+    def own_leaf_bound(pdf: pd.DataFrame) -> pd.DataFrame:
+        ids = pdf["id"].to_numpy(dtype=object)
+        if len(ids) <= kk or len(ids) > own_leaf_limit:
+            return pd.DataFrame({"id": ids, "value": np.full(len(ids), np.inf)})
+        x = pdf[dims].to_numpy(dtype=np.float64)
+        return _reduce("kdist", ids, x, ids, x, None, kk)
+
+    # Exact k-th distance among the points of the own leaf: a valid and
+    # usually much tighter radius than the box bound. Leaves too large for
+    # one task keep the box bound.
+    bound = placed.select("__leaf", "id", *dims).groupBy("__leaf").applyInPandas(
+        own_leaf_bound, "id string, value double"
+    )
+    placed_b = placed.join(bound.withColumnRenamed("value", "__own"), on="id", how="inner")
+
     # One row per leaf (at most max_leaves rows), so broadcasting it is safe.
     leaf_chunks = spark.createDataFrame(
         pd.DataFrame({"__leaf": leaf_ids.astype(np.int32), "__nchunks": chunks.astype(np.int64)})
     )
-    queries = placed.join(F.broadcast(leaf_chunks), on="__leaf", how="inner").withColumn(
+    queries = placed_b.join(F.broadcast(leaf_chunks), on="__leaf", how="inner").withColumn(
         "__chunk", F.pmod(F.xxhash64("id", F.lit(seed)), F.col("__nchunks")).cast("int")
     )
-    queries = queries.withColumn("__cands", candidates_udf(*[F.col(d) for d in dims]))
-    pairs = (
-        queries.select("__leaf", "__chunk", F.explode("__cands").alias("__src"))
-        .distinct()
+    queries = cut_lineage(
+        queries.withColumn("__cands", candidates_udf(*[F.col(d) for d in dims], F.col("__own"))).select(
+            "__leaf", "__chunk", "id", *dims, "__cands"
+        )
     )
-    pt, pr = placed.alias("pt"), pairs.alias("pr")
-    data = pt.join(pr, F.col("pt.__leaf") == F.col("pr.__src"), "inner").select(
+    pairs = cut_lineage(queries.select("__leaf", "__chunk", F.explode("__cands").alias("__src")).distinct())
+    return NeighbourPlan(placed, queries.drop("__cands"), pairs, list(dims), kk)
+
+
+def neighbour_pass(plan: NeighbourPlan, mode: str, attr: DataFrame | None = None) -> DataFrame:
+    """Run one exact neighbour pass over a plan.
+
+    ``mode`` as in ``_reduce``; ``attr`` is an (id, value) frame giving each
+    point the attribute the 'lrd' and 'mean' modes read from neighbours.
+    """
+    dims = plan.dims
+    data = plan.placed
+    if attr is not None:
+        data = data.join(attr.select("id", F.col("value").alias("__attr")), on="id", how="inner")
+    else:
+        data = data.withColumn("__attr", F.lit(0.0))
+    pt, pr = data.alias("pt"), plan.pairs.alias("pr")
+    data_side = pt.join(pr, F.col("pt.__leaf") == F.col("pr.__src"), "inner").select(
         F.col("pr.__leaf").alias("__leaf"),
         F.col("pr.__chunk").alias("__chunk"),
         F.col("pt.id").alias("id"),
         *[F.col(f"pt.{d}").alias(d) for d in dims],
+        F.col("pt.__attr").alias("__attr"),
     )
+    kk = plan.k
+    use_attr = mode in ("lrd", "mean")
 
     def task(q: pd.DataFrame, p: pd.DataFrame) -> pd.DataFrame:
-        if q.empty:
-            return _top_k(np.array([], dtype=object), np.zeros((0, len(dims))), np.array([], dtype=object),
-                          np.zeros((0, len(dims))), kk)
-        return _top_k(
+        return _reduce(
+            mode,
             q["id"].to_numpy(dtype=object),
             q[dims].to_numpy(dtype=np.float64),
             p["id"].to_numpy(dtype=object),
             p[dims].to_numpy(dtype=np.float64),
+            p["__attr"].to_numpy(dtype=np.float64) if use_attr else None,
             kk,
         )
 
+    schema = KNN_SCHEMA if mode == "knn" else "id string, value double"
     qcols = ["__leaf", "__chunk", "id", *dims]
     return (
-        queries.select(*[F.col(c).alias(c) for c in qcols])
+        plan.queries.select(*[F.col(c).alias(c) for c in qcols])
         .groupBy("__leaf", "__chunk")
-        .cogroup(data.select(*qcols).groupBy("__leaf", "__chunk"))
-        .applyInPandas(task, KNN_SCHEMA)
+        .cogroup(data_side.groupBy("__leaf", "__chunk"))
+        .applyInPandas(task, schema)
     )
+
+
+def knn_join(points: DataFrame, dims: list[str], k: int, **plan_args) -> DataFrame:
+    """Exact k nearest other points of every point.
+
+    ``points`` has a unique string ``id`` and non-null numeric ``dims``.
+    Returns (id, rank, neighbour_id, distance) with rank 1..min(k, n-1),
+    ordered by (distance, neighbour_id).
+    """
+    plan = plan_neighbours(points, dims, k, **plan_args)
+    if plan is None:
+        return points.sparkSession.createDataFrame([], KNN_SCHEMA)
+    return neighbour_pass(plan, "knn")
