@@ -112,13 +112,13 @@ def _candidate_leaves(
 
 
 def _block_size(m: int) -> int:
-    return int(max(16, min(2048, 4_000_000 // max(m, 1))))
+    return int(max(8, min(64, 2_000_000 // max(m, 1))))
 
 
-def _chosen(qid, qb, pid, px, kk):
-    """Squared distances of a query block to all points and the mask of each
-    query's k nearest (self excluded, ties at the k-th distance to smaller
-    ids; points must be sorted by id)."""
+def _nearest(qid, qb, pid, px, kk):
+    """For a block of queries: (columns, squared distances), each (B, kk),
+    of every query's kk nearest points in (distance, id) order. Points must
+    be sorted by id; a query's own row is excluded."""
     d2 = np.zeros((len(qb), len(pid)))
     for d in range(qb.shape[1]):
         diff = qb[:, d, None] - px[None, :, d]
@@ -129,53 +129,76 @@ def _chosen(qid, qb, pid, px, kk):
     own = pid[pos] == qid
     d2[np.nonzero(own)[0], pos[own]] = np.inf
     kth = np.partition(d2, kk - 1, axis=1)[:, kk - 1]
-    below = d2 < kth[:, None]
-    at = d2 == kth[:, None]
-    room = kk - below.sum(axis=1)
-    chosen = below | (at & (np.cumsum(at, axis=1) <= room[:, None]))
-    return d2, kth, chosen
-
-
-def _reduce(mode: str, qid, qx, pid, px, attr, kk: int) -> pd.DataFrame:
+    chosen = d2 <= kth[:, None]
+    extra = chosen.sum(axis=1) - kk
+    # Ties at the k-th distance: keep the smallest ids (leftmost columns).
+    for r in np.nonzero(extra > 0)[0]:
+        ties = np.nonzero(d2[r] == kth[r])[0]
+        chosen[r, ties[len(ties) - extra[r]:]] = False
+    r_idx, c_idx = np.nonzero(chosen)
+    cols = c_idx.reshape(len(qb), kk)
+    dist2 = d2[r_idx, c_idx].reshape(len(qb), kk)
+    order = np.argsort(dist2, axis=1, kind="stable")
+    return np.take_along_axis(cols, order, axis=1), np.take_along_axis(dist2, order, axis=1)
+
+
+def _blocks(n_queries: int, m: int, q_cands, p_src):
+    """Query blocks with the point rows they must see.
+
+    Without candidate lists every block sees every point. With them, queries
+    are ordered by their candidate leaves so that a block's union of leaves
+    stays small, and each block sees only the points of that union.
+    """
+    if q_cands is None:
+        block = _block_size(m)
+        everything = np.arange(m)
+        for start in range(0, n_queries, block):
+            yield np.arange(start, min(start + block, n_queries)), everything
+        return
+    keys = [tuple(sorted(c)) for c in q_cands]
+    order = sorted(range(n_queries), key=keys.__getitem__)
+    block = _block_size(m)
+    for start in range(0, n_queries, block):
+        idx = np.asarray(order[start : start + block])
+        leaves = np.unique(np.concatenate([np.asarray(q_cands[i]) for i in idx]))
+        yield idx, np.nonzero(np.isin(p_src, leaves))[0]
+
+
+def _reduce(mode: str, qid, qx, pid, px, attr, kk: int, q_cands=None, p_src=None) -> pd.DataFrame:
     """Per-query result of one neighbour pass.
 
     mode 'knn' -> (id, rank, neighbour_id, distance) rows;
     'kdist'   -> (id, value) with the distance to the k-th neighbour;
     'lrd'     -> (id, value) = 1 / (mean max(attr_o, d(q, o)) + 1e-10), attr = k-distance;
     'mean'    -> (id, value) = mean attr_o over the neighbours.
+    ``q_cands`` (candidate leaves per query) and ``p_src`` (leaf per point)
+    restrict each query block to the points it can reach.
     """
     order = np.argsort(pid, kind="stable")
     pid, px = pid[order], px[order]
     attr = attr[order] if attr is not None else None
-    block = _block_size(len(pid))
+    p_src = p_src[order] if p_src is not None else None
     rows = []
-    for start in range(0, len(qid), block):
-        qb_id = qid[start : start + block]
-        d2, kth, chosen = _chosen(qb_id, qx[start : start + block], pid, px, kk)
+    for qi, pi in _blocks(len(qid), len(pid), q_cands, p_src):
+        qb_id = qid[qi]
+        cols, dist2 = _nearest(qb_id, qx[qi], pid[pi], px[pi], kk)
+        cols = pi[cols]
+        dist = np.sqrt(dist2)
         if mode == "kdist":
-            rows.append(pd.DataFrame({"id": qb_id, "value": np.sqrt(kth)}))
+            rows.append(pd.DataFrame({"id": qb_id, "value": dist[:, -1]}))
         elif mode == "lrd":
-            reach = np.where(chosen, np.maximum(attr[None, :], np.sqrt(d2)), 0.0)
-            rows.append(pd.DataFrame({"id": qb_id, "value": 1.0 / (reach.sum(axis=1) / kk + 1e-10)}))
+            reach = np.maximum(attr[cols], dist)
+            rows.append(pd.DataFrame({"id": qb_id, "value": 1.0 / (reach.mean(axis=1) + 1e-10)}))
         elif mode == "mean":
-            total = np.where(chosen, attr[None, :], 0.0).sum(axis=1)
-            rows.append(pd.DataFrame({"id": qb_id, "value": total / kk}))
+            rows.append(pd.DataFrame({"id": qb_id, "value": attr[cols].mean(axis=1)}))
         else:
-            # Exactly kk chosen per row; nonzero walks each row in id order,
-            # and a stable sort by distance keeps ties in that order.
-            r_idx, c_idx = np.nonzero(chosen)
-            cols = c_idx.reshape(len(qb_id), kk)
-            dist = d2[r_idx, c_idx].reshape(len(qb_id), kk)
-            order = np.argsort(dist, axis=1, kind="stable")
-            cols = np.take_along_axis(cols, order, axis=1)
-            dist = np.take_along_axis(dist, order, axis=1)
             rows.append(
                 pd.DataFrame(
                     {
                         "id": np.repeat(qb_id, kk),
                         "rank": np.tile(np.arange(1, kk + 1, dtype=np.int32), len(qb_id)),
                         "neighbour_id": pid[cols.ravel()],
-                        "distance": np.sqrt(dist.ravel()),
+                        "distance": dist.ravel(),
                     }
                 )
             )
@@ -294,7 +317,7 @@ def plan_neighbours(
         )
     )
     pairs = cut_lineage(queries.select("__leaf", "__chunk", F.explode("__cands").alias("__src")).distinct())
-    return NeighbourPlan(placed, queries.drop("__cands"), pairs, list(dims), kk)
+    return NeighbourPlan(placed, queries, pairs, list(dims), kk)
 
 
 def neighbour_pass(plan: NeighbourPlan, mode: str, attr: DataFrame | None = None) -> DataFrame:
@@ -316,6 +339,7 @@ def neighbour_pass(plan: NeighbourPlan, mode: str, attr: DataFrame | None = None
         F.col("pt.id").alias("id"),
         *[F.col(f"pt.{d}").alias(d) for d in dims],
         F.col("pt.__attr").alias("__attr"),
+        F.col("pr.__src").alias("__src"),
     )
     kk = plan.k
     use_attr = mode in ("lrd", "mean")
@@ -329,10 +353,12 @@ def neighbour_pass(plan: NeighbourPlan, mode: str, attr: DataFrame | None = None
             p[dims].to_numpy(dtype=np.float64),
             p["__attr"].to_numpy(dtype=np.float64) if use_attr else None,
             kk,
+            q_cands=list(q["__cands"]),
+            p_src=p["__src"].to_numpy(dtype=np.int64),
         )
 
     schema = KNN_SCHEMA if mode == "knn" else "id string, value double"
-    qcols = ["__leaf", "__chunk", "id", *dims]
+    qcols = ["__leaf", "__chunk", "id", *dims, "__cands"]
     return (
         plan.queries.select(*[F.col(c).alias(c) for c in qcols])
         .groupBy("__leaf", "__chunk")

@@ -43,23 +43,20 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Point ``SparkContext.checkpoint`` at the configured shared folder."""
-    try:
-        if spark.sparkContext.getCheckpointDir():
-            return
-    except Exception:
-        return
-    spark.sparkContext.setCheckpointDir(checkpoint_root(spark) + "/rdd")
-
-
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A new, unused folder below the shared checkpoint root."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and return a frame
-    reading it, so later stages and retries do not recompute its lineage."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Materialise ``df`` as a parquet table in the shared checkpoint folder
+    and return a frame reading it.
+
+    Later stages, retries after a lost executor and repeated passes read the
+    table instead of recomputing the lineage. Writing a table computes the
+    frame once (an RDD checkpoint of an unpersisted frame computes it twice).
+    """
+    spark = df.sparkSession
+    path = fresh_path(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
