@@ -38,23 +38,27 @@ def column_profile(df: DataFrame) -> DataFrame:
 def approx_distinct_counts(df: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per column an HyperLogLog++ estimate of its distinct non-null values.
 
-    The sketches are merged map-side, so the cost is one scan. Doubles are
-    normalised (-0.0 to 0.0) so that values compare by value.
+    Values are unpivoted to (column, text) and sketched per column name, so
+    one small sketch buffer per column is merged map-side (one wide
+    aggregate would carry every column's registers in a single buffer).
+    Text forms are exact for every type; doubles are normalised so that
+    -0.0 and 0.0 count as one value.
     """
-    def prep(c: str) -> Column:
+    def as_text(c: str) -> Column:
         dt = df.schema[c].dataType
         if isinstance(dt, (T.DoubleType, T.FloatType)):
-            return F.col(c) + F.lit(0.0)
-        return F.col(c)
-
-    est = df.agg(*[F.approx_count_distinct(prep(c), rsd).alias(f"__d{i}") for i, c in enumerate(df.columns)])
-    rows = F.array(
-        *[
-            F.struct(F.lit(c).alias("column"), F.col(f"__d{i}").cast("bigint").alias("distinct_estimate"))
-            for i, c in enumerate(df.columns)
-        ]
+            return (F.col(c) + F.lit(0.0)).cast("string")
+        return F.col(c).cast("string")
+
+    long = df.select(
+        F.explode(F.array(*[F.struct(F.lit(c).alias("column"), as_text(c).alias("v")) for c in df.columns])).alias("p")
+    ).select("p.column", "p.v")
+    est = long.groupBy("column").agg(F.approx_count_distinct("v", rsd).cast("bigint").alias("distinct_estimate"))
+    # Keep a row for every column, also when a column holds only nulls.
+    names = df.sparkSession.createDataFrame([(c,) for c in df.columns], "column string")
+    return names.join(est, on="column", how="left").select(
+        "column", F.coalesce(F.col("distinct_estimate"), F.lit(0)).cast("bigint").alias("distinct_estimate")
     )
-    return est.select(F.inline(rows))
 
 
 def unpivot_columns(df: DataFrame, columns: list[str], name: str = "column", value: str = "value") -> DataFrame:
