@@ -149,7 +149,7 @@ def percentile_cut_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bands.percentile_cut_approx(pts, 0.05).select("series", "ds", "y", "cut", "label")
 
 
-# Reference SQL (DuckDB dialect).
+# The same results stated in SQL (DuckDB dialect); the test suite compares both.
 
 BAND_FLAGS_SQL = """
 WITH f AS (

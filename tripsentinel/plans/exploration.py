@@ -116,7 +116,7 @@ def approx_distinct_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.approx_distinct_counts(read_trips(spark, tables_dir))
 
 
-# Reference SQL (DuckDB dialect).
+# The same results stated in SQL (DuckDB dialect); the test suite compares both.
 
 DEDUPLICATE_TRIPS_SQL = "SELECT DISTINCT * FROM trips"
 

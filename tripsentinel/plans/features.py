@@ -125,8 +125,8 @@ def forest_trip_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect, tables as views named after them) stating
-# what the jobs above return; the test suite compares both.
+# The same results stated in SQL (DuckDB dialect, tables as views named
+# after them); the test suite compares both.
 
 _METRES_SQL = """1000 * sqrt(pow(greatest(ad, bc) - (ad - bc) / 2, 2) + pow(l, 2) - pow((ad - bc) / 2, 2))"""
 

@@ -94,7 +94,7 @@ def series_points_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clean_series_points(read_table(spark, tables_dir, "hourly_series"))
 
 
-# Reference SQL (DuckDB dialect).
+# The same results stated in SQL (DuckDB dialect); the test suite compares both.
 
 TRIP_FEATURES_SQL = """
 WITH t AS (SELECT DISTINCT * FROM trips),

@@ -30,7 +30,7 @@ def trip_csv_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return spark.read.parquet(f"{out_dir}/trips")
 
 
-# Reference SQL (DuckDB dialect).
+# The same results stated in SQL (DuckDB dialect); the test suite compares both.
 
 _CLASSIFIED_SQL = r"""
 WITH l AS (

@@ -98,8 +98,8 @@ def lof_chart_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect): the brute-force neighbour join, for small
-# inputs only.
+# The same results stated in SQL (DuckDB dialect) by brute force over all
+# pairs, for small inputs only.
 
 LOF_POINTS_SQL = f"""
 SELECT id, CAST(passenger_count AS DOUBLE) AS x, CAST(trip_duration AS DOUBLE) AS y, metres AS z
