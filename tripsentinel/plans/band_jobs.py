@@ -21,9 +21,10 @@ from tripsentinel.plans.hourly_jobs import (
     hourly_trip_stats,
     series_points_clean,
     trip_feature_rows,
+    trip_key_rows,
 )
 from tripsentinel.schema import SEVEN_SERIES
-from tripsentinel.sources.tables import read_table
+from tripsentinel.sources.tables import distinct_trips, read_table
 
 FOREST_METRICS = ["trip_duration", "trips_amount", "distance"]
 
@@ -85,14 +86,19 @@ def any_flag_split(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def trips_in_hours(trip_hours: DataFrame, hours: DataFrame, key: str) -> DataFrame:
-    """Trips (id, key) whose hour ``key`` is in ``hours``."""
-    return trip_hours.join(hours.select(key), on=key, how="left_semi").select("id", key)
+    """Distinct trips (id, key) whose hour ``key`` is in ``hours``.
+
+    The hour set (one row per hour of the span) filters the trip rows first;
+    repeated trips are removed afterwards, so only the matching trips are
+    shuffled.
+    """
+    return distinct_trips(trip_hours.join(hours.select(key), on=key, how="left_semi").select("id", key))
 
 
 def trips_in_flagged_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trip ids of calendar hours flagged by any of the seven line bands."""
     flagged = any_flag_split(spark, tables_dir).where("is_anomalous")
-    return trips_in_hours(trip_feature_rows(spark, tables_dir, "ds"), flagged, "ds")
+    return trips_in_hours(trip_key_rows(spark, tables_dir, "ds"), flagged, "ds")
 
 
 def trip_count_line_band_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -105,7 +111,8 @@ def trip_count_line_band_trips(spark: SparkSession, tables_dir: str) -> DataFram
     flagged = band.where(F.col("anomaly") != 0).select(
         "ds", F.col("fact").cast("bigint").alias("trip_count"), "yhat", "anomaly"
     )
-    return feats.join(flagged, on="ds", how="inner").select("id", "ds", "trip_count", "yhat", "anomaly")
+    trips = trips_in_hours(trip_key_rows(spark, tables_dir, "ds"), flagged, "ds")
+    return trips.join(flagged, on="ds", how="inner").select("id", "ds", "trip_count", "yhat", "anomaly")
 
 
 def hour_consensus(stats: DataFrame, metrics: list[str], flagged: DataFrame) -> DataFrame:
@@ -134,7 +141,7 @@ def hour_consensus_line_band(spark: SparkSession, tables_dir: str) -> DataFrame:
 def trips_in_consensus_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trips picked up in the line-band consensus hours."""
     hours = hour_consensus_line_band(spark, tables_dir)
-    return trips_in_hours(trip_feature_rows(spark, tables_dir, "hour"), hours, "hour")
+    return trips_in_hours(trip_key_rows(spark, tables_dir, "hour"), hours, "hour")
 
 
 def percentile_cut_labels(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -21,6 +21,12 @@ def trip_feature_rows(spark: SparkSession, tables_dir: str, *columns: str) -> Da
     return distinct_trips(feats.select("id", *columns))
 
 
+def trip_key_rows(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    """Trip rows (repeats not removed) with the named trip columns and
+    derived features; for jobs that filter first and de-duplicate after."""
+    return with_trip_features(read_trips(spark, tables_dir)).select("id", *columns)
+
+
 def hourly_trip_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per relative hour: mean duration, trip amount, mean distance, month."""
     feats = trip_feature_rows(spark, tables_dir, "hour", "trip_duration", "metres", "month")
