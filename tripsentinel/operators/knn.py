@@ -18,7 +18,6 @@ the k nearest per query, ordered by (distance, neighbour id).
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np

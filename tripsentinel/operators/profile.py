@@ -3,7 +3,6 @@ histograms, each computed in a single aggregation pass."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
