@@ -87,3 +87,18 @@ def test_lof_from_neighbour_table_matches_passes(spark):
     a = lof_from_neighbours(knn_join(df, ["a", "b", "c"], 12), 12).toPandas().set_index("id").sort_index()
     b = local_outlier_factor(df, ["a", "b", "c"], 12).toPandas().set_index("id").sort_index()
     assert np.allclose(a["lof"], b["lof"], rtol=1e-9)
+
+
+def test_knn_with_a_hot_group_of_identical_points(spark):
+    # A third of the points share one location; the answer must stay exact.
+    pdf = random_points(21, 600, 0)
+    pdf.loc[:199, ["a", "b", "c"]] = [1.0, 10.0, 50.0]
+    got = knn_join(spark.createDataFrame(pdf), ["a", "b", "c"], 5, leaf_size=64, queries_per_task=40,
+                   own_leaf_limit=100).toPandas()
+    want = brute_knn(pdf, ["a", "b", "c"], 5)
+    got = got.sort_values(["id", "rank"]).reset_index(drop=True)
+    want = want.sort_values(["id", "rank"]).reset_index(drop=True)
+    assert (got["neighbour_id"].to_numpy() == want["neighbour_id"].to_numpy()).all()
+    assert np.allclose(got["distance"], want["distance"])
+    lof = local_outlier_factor(spark.createDataFrame(pdf), ["a", "b", "c"], 5).toPandas().set_index("id")
+    assert np.allclose(lof["lof"].sort_index(), brute_lof(pdf, ["a", "b", "c"], 5).sort_index(), rtol=1e-9)

@@ -22,7 +22,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -213,7 +213,9 @@ def _reduce(mode: str, qid, qx, pid, px, attr, kk: int, q_cands=None, p_src=None
 class NeighbourPlan:
     """Placement of the points for repeated exact neighbour passes.
 
-    ``placed`` holds every point with its leaf; ``queries`` every point with
+    ``placed`` holds the points offered as neighbours, with their leaf (all
+    points, except that a leaf of identical points offers only the few with
+    the smallest ids); ``queries`` every point with
     its (leaf, chunk) group; ``pairs`` lists, per group, the leaves whose
     points can be neighbours of its queries. All three are materialised in
     the checkpoint folder, so passes reuse them.
@@ -280,6 +282,10 @@ def plan_neighbours(
     hi = stats[[f"hi{i}" for i in range(len(dims))]].to_numpy(dtype=np.float64)
     counts = stats["n"].to_numpy(dtype=np.int64)
     chunks = np.maximum(1, np.ceil(counts / queries_per_task)).astype(np.int64)
+    # A leaf whose box is a single point holds identical points only: every
+    # query is equally far from all of them, so only its kk + 1 smallest ids
+    # can ever be chosen (kk plus one in case the query is among them).
+    single = np.all(lo == hi, axis=1)
     need = kk + 1
 
     @F.pandas_udf(T.ArrayType(T.IntegerType()))
@@ -295,18 +301,31 @@ def plan_neighbours(
         x = pdf[dims].to_numpy(dtype=np.float64)
         return _reduce("kdist", ids, x, ids, x, None, kk)
 
+    # One row per leaf (at most max_leaves rows), so broadcasting it is safe.
+    leaf_info = F.broadcast(
+        spark.createDataFrame(
+            pd.DataFrame(
+                {
+                    "__leaf": leaf_ids.astype(np.int32),
+                    "__nchunks": chunks.astype(np.int64),
+                    "__single": single,
+                    "__small": counts <= own_leaf_limit,
+                }
+            )
+        )
+    )
+
     # Exact k-th distance among the points of the own leaf: a valid and
     # usually much tighter radius than the box bound. Leaves too large for
-    # one task keep the box bound.
-    bound = placed.select("__leaf", "id", *dims).groupBy("__leaf").applyInPandas(
+    # one task never reach the grouping and keep the box bound.
+    small = placed.join(leaf_info.where("__small"), on="__leaf", how="left_semi")
+    bound = small.select("__leaf", "id", *dims).groupBy("__leaf").applyInPandas(
         own_leaf_bound, "id string, value double"
     )
-    placed_b = placed.join(bound.withColumnRenamed("value", "__own"), on="id", how="inner")
-
-    # One row per leaf (at most max_leaves rows), so broadcasting it is safe.
-    leaf_chunks = spark.createDataFrame(
-        pd.DataFrame({"__leaf": leaf_ids.astype(np.int32), "__nchunks": chunks.astype(np.int64)})
+    placed_b = placed.join(bound.withColumnRenamed("value", "__own"), on="id", how="left").withColumn(
+        "__own", F.coalesce(F.col("__own"), F.lit(float("inf")))
     )
+    leaf_chunks = leaf_info.select("__leaf", "__nchunks")
     queries = placed_b.join(F.broadcast(leaf_chunks), on="__leaf", how="inner").withColumn(
         "__chunk", F.pmod(F.xxhash64("id", F.lit(seed)), F.col("__nchunks")).cast("int")
     )
@@ -316,7 +335,18 @@ def plan_neighbours(
         )
     )
     pairs = cut_lineage(queries.select("__leaf", "__chunk", F.explode("__cands").alias("__src")).distinct())
-    return NeighbourPlan(placed, queries, pairs, list(dims), kk)
+    # Points offered as neighbours: single-point leaves keep their kk + 1
+    # smallest ids (a per-leaf row limit that Spark applies map-side first).
+    marked = placed.join(leaf_info.select("__leaf", "__single"), on="__leaf", how="inner")
+    by_id = Window.partitionBy("__leaf").orderBy("id")
+    trimmed = (
+        marked.where("__single")
+        .withColumn("__rn", F.row_number().over(by_id))
+        .where(F.col("__rn") <= kk + 1)
+        .drop("__rn")
+    )
+    offered = cut_lineage(marked.where(~F.col("__single")).unionByName(trimmed).drop("__single"))
+    return NeighbourPlan(offered, queries, pairs, list(dims), kk)
 
 
 def neighbour_pass(plan: NeighbourPlan, mode: str, attr: DataFrame | None = None) -> DataFrame:
