@@ -337,6 +337,8 @@ def plan_neighbours(
     pairs = cut_lineage(queries.select("__leaf", "__chunk", F.explode("__cands").alias("__src")).distinct())
     # Points offered as neighbours: single-point leaves keep their kk + 1
     # smallest ids (a per-leaf row limit that Spark applies map-side first).
+    if not single.any():
+        return NeighbourPlan(placed, queries, pairs, list(dims), kk)
     marked = placed.join(leaf_info.select("__leaf", "__single"), on="__leaf", how="inner")
     by_id = Window.partitionBy("__leaf").orderBy("id")
     trimmed = (
