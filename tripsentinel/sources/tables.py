@@ -7,8 +7,9 @@ caller passes in; nothing here knows any particular location.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
-from tripsentinel.schema import TRIP_COLUMNS
+from tripsentinel.schema import TRIP_COLUMNS, TRIP_SCHEMA
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -32,3 +33,23 @@ def distinct_trips(df: DataFrame) -> DataFrame:
     first, so the shuffle on ``id`` moves only those columns.
     """
     return df.dropDuplicates(["id"])
+
+
+def read_trip_csv(spark: SparkSession, path: str, bad_records_column: str | None = None) -> DataFrame:
+    """Trips from comma-separated files with a header row, typed by the trip
+    schema (timestamps as yyyy-MM-dd HH:mm:ss wall-clock time).
+
+    No schema inference: the explicit schema lets Spark split the files and
+    skip the inference pass. Malformed rows are kept with nulls; when
+    ``bad_records_column`` is given, their raw text is kept in that column.
+    """
+    schema = TRIP_SCHEMA
+    reader = (
+        spark.read.option("header", True)
+        .option("mode", "PERMISSIVE")
+        .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
+    )
+    if bad_records_column:
+        schema = T.StructType(TRIP_SCHEMA.fields + [T.StructField(bad_records_column, T.StringType())])
+        reader = reader.option("columnNameOfCorruptRecord", bad_records_column)
+    return reader.schema(schema).csv(path)
