@@ -82,32 +82,65 @@ def build_kd_tree(sample: np.ndarray, depth: int) -> KdTree:
     return KdTree(depth, dims, thresholds)
 
 
+def _box_bound(maxd2: np.ndarray, counts: np.ndarray, need: int, head: int = 16) -> np.ndarray:
+    """Per row of ``maxd2`` (squared distance to each leaf's farthest corner),
+    the smallest such distance at which the leaves wholly inside it hold
+    ``need`` points. Only the ``head`` nearest leaves are sorted; rows they
+    cannot satisfy fall back to a sort over all leaves."""
+    n_rows, n_leaves = maxd2.shape
+    h = min(head, n_leaves)
+    near = np.argpartition(maxd2, h - 1, axis=1)[:, :h] if h < n_leaves else np.tile(np.arange(n_leaves), (n_rows, 1))
+    near_d = np.take_along_axis(maxd2, near, axis=1)
+    order = np.argsort(near_d, axis=1, kind="stable")
+    sorted_d = np.take_along_axis(near_d, order, axis=1)
+    cum = np.cumsum(counts[np.take_along_axis(near, order, axis=1)], axis=1)
+    reached = cum[:, -1] >= need
+    pos = np.minimum((cum < need).sum(axis=1), h - 1)
+    out = sorted_d[np.arange(n_rows), pos]
+    rest = np.nonzero(~reached)[0]
+    if len(rest):
+        order_all = np.argsort(maxd2[rest], axis=1, kind="stable")
+        cum_all = np.cumsum(counts[order_all], axis=1)
+        pos_all = np.minimum((cum_all < need).sum(axis=1), n_leaves - 1)
+        out[rest] = np.take_along_axis(maxd2[rest], order_all, axis=1)[np.arange(len(rest)), pos_all]
+    return out
+
+
 def _candidate_leaves(
     x: np.ndarray, lo: np.ndarray, hi: np.ndarray, counts: np.ndarray, need: int, own: np.ndarray | None = None
 ) -> list:
     """Leaves whose box may hold one of the ``need - 1`` nearest other points.
 
-    The radius bound is the smaller of the box bound and ``own`` (each
-    query's exact k-th distance inside its own leaf, inf when unknown).
+    The radius bound is ``own`` (each query's exact k-th distance inside its
+    own leaf) where known. Otherwise it is the box bound: the radius at which
+    the leaves lying wholly within it hold ``need`` points, which costs more
+    and so is computed only for those queries.
     """
-    out = []
-    for start in range(0, len(x), 1024):
-        q = x[start : start + 1024, None, :]
+    own = np.full(len(x), np.inf) if own is None else own
+    ub2_all = np.where(np.isfinite(own), own * own, np.inf)
+    unknown = np.nonzero(~np.isfinite(ub2_all))[0]
+    for start in range(0, len(unknown), 1024):
+        rows = unknown[start : start + 1024]
+        q = x[rows, None, :]
         far = np.maximum(np.abs(q - lo[None]), np.abs(q - hi[None]))
         maxd2 = (far * far).sum(axis=2)
-        gap = np.maximum(np.maximum(lo[None] - q, q - hi[None]), 0.0)
-        mind2 = (gap * gap).sum(axis=2)
-        order = np.argsort(maxd2, axis=1, kind="stable")
-        cum = np.cumsum(counts[order], axis=1)
-        pos = np.minimum((cum < need).sum(axis=1), len(counts) - 1)
-        ub2 = np.take_along_axis(maxd2, order, axis=1)[np.arange(len(q)), pos]
-        if own is not None:
-            o = own[start : start + 1024]
-            ub2 = np.minimum(ub2, np.where(np.isfinite(o), o * o, np.inf))
+        ub2_all[rows] = _box_bound(maxd2, counts, need)
+    out = []
+    # Small query chunks, one dimension at a time, keep the (chunk, leaves)
+    # arrays in cache.
+    for start in range(0, len(x), 128):
+        q = x[start : start + 128]
+        mind2 = np.zeros((len(q), len(lo)))
+        for d in range(x.shape[1]):
+            gap = np.maximum(lo[None, :, d] - q[:, d, None], q[:, d, None] - hi[None, :, d])
+            np.maximum(gap, 0.0, out=gap)
+            mind2 += gap * gap
+        ub2 = ub2_all[start : start + 128]
         # Widen by a relative 1e-9 so rounding never drops a leaf at the bound.
         ok = mind2 <= ub2[:, None] * (1 + 1e-9) + 1e-12
-        out.extend(np.nonzero(row)[0].astype(np.int32).tolist() for row in ok)
-    return out
+        rows, cols = np.nonzero(ok)
+        out.extend(np.split(cols.astype(np.int32), np.searchsorted(rows, np.arange(1, len(q)))))
+    return [c.tolist() for c in out]
 
 
 def _block_size(m: int) -> int:
