@@ -4,6 +4,7 @@ rows, ordered peeks, key lookups, threshold filters and validation checks."""
 from __future__ import annotations
 
 import heapq
+from functools import reduce
 from collections.abc import Iterator, Mapping
 
 import pandas as pd
@@ -17,8 +18,11 @@ def deduplicate(df: DataFrame) -> DataFrame:
 
 
 def complete_rows(df: DataFrame) -> DataFrame:
-    """Rows without a null in any column; multiplicity is kept."""
-    return df.na.drop(how="any")
+    """Rows without a null in any column; multiplicity is kept.
+
+    One IS NOT NULL test per column (rather than ``na.drop``, which also drops
+    NaN) reaches the parquet reader as pushed filters."""
+    return df.where(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in df.columns]))
 
 
 def head_by_key(df: DataFrame, key: str, n: int = 5) -> DataFrame:
