@@ -2,7 +2,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tripsentinel.operators.knn import knn_join
+from tripsentinel.operators.knn import knn_join, plan_neighbours
 from tripsentinel.operators.lof import iterated_lof, local_outlier_factor
 
 
@@ -102,3 +102,19 @@ def test_knn_with_a_hot_group_of_identical_points(spark):
     assert np.allclose(got["distance"], want["distance"])
     lof = local_outlier_factor(spark.createDataFrame(pdf), ["a", "b", "c"], 5).toPandas().set_index("id")
     assert np.allclose(lof["lof"].sort_index(), brute_lof(pdf, ["a", "b", "c"], 5).sort_index(), rtol=1e-9)
+
+
+def test_knn_with_a_hot_group_inside_mixed_leaves(spark):
+    # Few leaves force the hot location to share leaves with other points;
+    # those oversized leaves offer only the smallest ids of each location.
+    pdf = random_points(22, 600, 0)
+    pdf.loc[:199, ["a", "b", "c"]] = [2.0, 20.0, 80.0]
+    df = spark.createDataFrame(pdf)
+    plan = plan_neighbours(df, ["a", "b", "c"], 4, leaf_size=16, max_leaves=4, queries_per_task=40)
+    assert plan.placed.count() < len(pdf)
+    got = knn_join(df, ["a", "b", "c"], 4, leaf_size=16, max_leaves=4, queries_per_task=40).toPandas()
+    want = brute_knn(pdf, ["a", "b", "c"], 4)
+    got = got.sort_values(["id", "rank"]).reset_index(drop=True)
+    want = want.sort_values(["id", "rank"]).reset_index(drop=True)
+    assert (got["neighbour_id"].to_numpy() == want["neighbour_id"].to_numpy()).all()
+    assert np.allclose(got["distance"], want["distance"])

@@ -247,8 +247,9 @@ class NeighbourPlan:
     """Placement of the points for repeated exact neighbour passes.
 
     ``placed`` holds the points offered as neighbours, with their leaf (all
-    points, except that a leaf of identical points offers only the few with
-    the smallest ids); ``queries`` every point with
+    points, except that in single-point and oversized leaves each group of
+    identical points offers only the few with the smallest ids);
+    ``queries`` every point with
     its (leaf, chunk) group; ``pairs`` lists, per group, the leaves whose
     points can be neighbours of its queries. All three are materialised in
     the checkpoint folder, so passes reuse them.
@@ -315,10 +316,13 @@ def plan_neighbours(
     hi = stats[[f"hi{i}" for i in range(len(dims))]].to_numpy(dtype=np.float64)
     counts = stats["n"].to_numpy(dtype=np.int64)
     chunks = np.maximum(1, np.ceil(counts / queries_per_task)).astype(np.int64)
-    # A leaf whose box is a single point holds identical points only: every
-    # query is equally far from all of them, so only its kk + 1 smallest ids
-    # can ever be chosen (kk plus one in case the query is among them).
+    # Identical points are equally far from every query, and ties go to the
+    # smaller id, so of a group of identical points only its kk + 1 smallest
+    # ids can ever be chosen (kk plus one in case the query is among them).
+    # Leaves whose box is a single point, and leaves far above the target
+    # size (which only repeated points produce), offer just those.
     single = np.all(lo == hi, axis=1)
+    trim = single | (counts > 4 * leaf_size)
     need = kk + 1
 
     @F.pandas_udf(T.ArrayType(T.IntegerType()))
@@ -341,7 +345,7 @@ def plan_neighbours(
                 {
                     "__leaf": leaf_ids.astype(np.int32),
                     "__nchunks": chunks.astype(np.int64),
-                    "__single": single,
+                    "__trim": trim,
                     "__small": counts <= own_leaf_limit,
                 }
             )
@@ -368,19 +372,21 @@ def plan_neighbours(
         )
     )
     pairs = cut_lineage(queries.select("__leaf", "__chunk", F.explode("__cands").alias("__src")).distinct())
-    # Points offered as neighbours: single-point leaves keep their kk + 1
-    # smallest ids (a per-leaf row limit that Spark applies map-side first).
-    if not single.any():
+    # Points offered as neighbours: in trimmed leaves each group of identical
+    # points keeps its kk + 1 smallest ids (a per-group row limit that Spark
+    # applies map-side before the shuffle, so a hot group never reaches one
+    # task whole).
+    if not trim.any():
         return NeighbourPlan(placed, queries, pairs, list(dims), kk)
-    marked = placed.join(leaf_info.select("__leaf", "__single"), on="__leaf", how="inner")
-    by_id = Window.partitionBy("__leaf").orderBy("id")
+    marked = placed.join(leaf_info.select("__leaf", "__trim"), on="__leaf", how="inner")
+    by_id = Window.partitionBy("__leaf", *dims).orderBy("id")
     trimmed = (
-        marked.where("__single")
+        marked.where("__trim")
         .withColumn("__rn", F.row_number().over(by_id))
         .where(F.col("__rn") <= kk + 1)
         .drop("__rn")
     )
-    offered = cut_lineage(marked.where(~F.col("__single")).unionByName(trimmed).drop("__single"))
+    offered = cut_lineage(marked.where(~F.col("__trim")).unionByName(trimmed).drop("__trim"))
     return NeighbourPlan(offered, queries, pairs, list(dims), kk)
 
 
