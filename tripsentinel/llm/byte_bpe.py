@@ -30,7 +30,7 @@ from tripsentinel.sources.tables import read_table
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CACHE_SIZE = 500_000
+CACHE_SIZE = 300_000
 LONG_PIECE = 200
 NEVER = 1 << 60
 
@@ -89,6 +89,10 @@ class ByteBpe:
         self.token_bytes = {rank: token for token, rank in ranks.items()}
         self.length = {rank: len(token) for token, rank in ranks.items()}
         self.longest = max(map(len, ranks))
+        self._reach: dict[bytes, int] = {}  # by last three bytes: the most bytes that an entry with them has
+        for token in ranks:
+            if len(token) > self._reach.get(token[-3:], 2):
+                self._reach[token[-3:]] = len(token)
         self._ends = ahocorasick.Automaton()
         for token, rank in ranks.items():
             self._ends.add_word(token.decode("latin-1"), (rank, len(token)))
@@ -171,7 +175,7 @@ class ByteBpe:
         known = self._last.get(prefix)
         if known is None:
             find, end = self.ranks.get, len(prefix)
-            for start in range(max(0, end - self.longest), end):
+            for start in range(max(0, end - self._reach.get(prefix[-3:], 2)), end):
                 known = find(prefix[start:])
                 if known is not None:
                     left = self.last_token(prefix[:start])
@@ -209,7 +213,11 @@ class ByteBpe:
         return self._packed(" " + chunk)
 
     def encode(self, text: str) -> np.ndarray:
-        """Token ids of a text.
+        """Token ids of a text."""
+        return np.frombuffer(self.pack(text), np.int32)
+
+    def pack(self, text: str) -> bytes:
+        """Token ids of a text as 32-bit numbers.
 
         A space before a character that is no space always starts a match of
         the split pattern, so the text is cut at its spaces and repeated
@@ -221,12 +229,16 @@ class ByteBpe:
         if len(self._chunks) > CACHE_SIZE:
             self._chunks = {}
         if _SPACE_BEFORE_SPACE.search(text):
-            return np.frombuffer(self._packed(text), np.int32)
+            return self._packed(text)
         known = self._chunks
         first, *chunks = text.split(" ")
-        for chunk in set(chunks).difference(known):
-            known[chunk] = self._chunk(chunk)
-        return np.frombuffer(self._packed(first) + b"".join(map(known.__getitem__, chunks)), np.int32)
+        found = list(map(known.get, chunks))
+        if None in found:
+            for at, ids in enumerate(found):
+                if ids is None:
+                    chunk = chunks[at]
+                    found[at] = known[chunk] = known.get(chunk) or self._chunk(chunk)
+        return self._packed(first) + b"".join(found)
 
     def decode(self, tokens: list[int]) -> bytes:
         """Bytes of a sequence of token ids."""
@@ -252,14 +264,15 @@ class Tokenizer:
         @F.arrow_udf("array<int>")
         def encode(texts: pa.Array) -> pa.Array:
             encoder = _encoder(shared)
-            found = [encoder.encode(text or "") for text in texts.to_pylist()]
-            ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
-            return pa.ListArray.from_arrays(ends, pa.array(np.concatenate(found) if found else [], pa.int32()))
+            found = [encoder.pack(text.as_py() or "") for text in texts]
+            ends = np.cumsum([0, *map(len, found)]) // 4
+            ids = pa.Array.from_buffers(pa.int32(), int(ends[-1]), [None, pa.py_buffer(b"".join(found))])
+            return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), ids)
 
         @F.arrow_udf("binary")
         def decode(tokens: pa.Array) -> pa.Array:
             encoder = _encoder(shared)
-            return pa.array([encoder.decode(ids or []) for ids in tokens.to_pylist()], pa.binary())
+            return pa.array([encoder.decode(ids.values.to_pylist() if ids.is_valid else []) for ids in tokens], pa.binary())
 
         self._encode, self._decode = encode, decode
 
