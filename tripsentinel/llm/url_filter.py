@@ -42,6 +42,8 @@ WORDS = frozenset(
     "win winner work world".split()
 )
 NAME, NUMBER = "<name>", "<number>"
+#: What each word counts in a class beside its occurrences there.
+UNSEEN = 0.1
 
 #: (verdict, host, path): the rule holds for the host and its subdomains where
 #: the path begins with the rule's; the longest rule that fits wins.
@@ -139,9 +141,9 @@ def learn_weights(urls: DataFrame, words: WordModel) -> dict[str, float]:
     known = [*CUES, *WORDS, NAME, NUMBER]
     for cue in CUES:
         counts[True, cue] = counts.get((True, cue), 0) + 1
-    total = {b: sum(counts.get((b, t), 0) for t in known) + len(known) for b in (True, False)}
+    total = {b: sum(counts.get((b, t), 0) + UNSEEN for t in known) for b in (True, False)}
     weights = {
-        t: log((counts.get((True, t), 0) + 1) / total[True]) - log((counts.get((False, t), 0) + 1) / total[False])
+        t: log((counts.get((True, t), 0) + UNSEEN) / total[True]) - log((counts.get((False, t), 0) + UNSEEN) / total[False])
         for t in known
     }
     return weights | {"": log((counts.get((True, ""), 0) + 1) / (counts.get((False, ""), 0) + 1))}
