@@ -1,3 +1,5 @@
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -67,3 +69,18 @@ def test_line_band_flat_and_short_series(spark):
     out = bands.line_band(df).groupBy("series").agg(F.sum(F.abs("anomaly")).alias("k")).collect()
     k = {r["series"]: r["k"] for r in out}
     assert k["flat"] == 0 and k["short"] == 0 and k["spike"] >= 1
+
+
+def test_approximate_cut_interpolates_like_the_exact_one(spark):
+    draw = random.Random(1)
+    rows = [(f"s{n}", float(draw.randint(0, 30))) for n in (1, 2, 19, 20, 21, 40, 1500) for _ in range(n)]
+    df = spark.createDataFrame(rows, "series string, y double")
+    exact = {(r["series"], r["y"], round(r["cut"], 9), r["label"]) for r in bands.percentile_cut(df).collect()}
+    found = {(r["series"], r["y"], round(r["cut"], 9), r["label"]) for r in bands.percentile_cut_approx(df).collect()}
+    assert found == exact
+
+
+def test_line_band_of_one_point_is_its_value(spark):
+    df = spark.createDataFrame([("a", 3, 8.0)], "series string, ds int, y double")
+    row = bands.line_band(df, time_is_hours=True).first()
+    assert (row["yhat"], row["yhat_lower"], row["yhat_upper"], row["anomaly"]) == (8.0, 8.0, 8.0, 0)

@@ -54,7 +54,8 @@ def line_band(
 
     t = hours since the group's first ``time`` (or ``time`` itself when it is
     already an hour number); least-squares line yhat = a + b t; sigma = root
-    mean squared residual; band yhat -/+ z*sigma; fact = value, with signed
+    mean squared residual (a group of one point in time has its mean as yhat);
+    band yhat -/+ z*sigma; fact = value, with signed
     flag and importance. Groups of fewer than 3 points, or with sigma at
     rounding level (<= 1e-12*(1 + max|y|)), flag nothing.
 
@@ -73,8 +74,8 @@ def line_band(
     pts = pts.withColumn("__t", t)
     fit = pts.select(
         "*",
-        F.regr_slope(value, "__t").over(w).alias("__b"),
-        F.regr_intercept(value, "__t").over(w).alias("__a"),
+        F.coalesce(F.regr_slope(value, "__t").over(w), F.lit(0.0)).alias("__b"),
+        F.coalesce(F.regr_intercept(value, "__t").over(w), F.avg(value).over(w)).alias("__a"),
         F.count(F.lit(1)).over(w).alias("__n"),
         F.max(F.abs(value)).over(w).alias("__mx"),
     ).withColumn("yhat", F.col("__a") + F.col("__b") * F.col("__t"))
@@ -119,29 +120,35 @@ def percentile_cut_approx(
     group: list[str] | None = None,
     value: str = "y",
     accuracy: int = 10000,
-    exact_below: int = 1000,
 ) -> DataFrame:
     """Approximate contamination cut for very many or very long groups.
 
-    Long groups (at least ``exact_below`` values) use ``percentile_approx``,
-    whose sketches merge map-side, so no group is ever gathered in one task;
-    its rank error (n/accuracy) stays inside one percent of the ranks. Short
-    groups, where a data value could fall outside that band, get the exact
-    interpolated percentile from a bounded buffer.
+    ``percentile_approx`` finds a value near the percentile with sketches that
+    merge map-side, so no group is ever gathered in one task; its rank error is
+    n/accuracy. One more aggregate counts the values around it and interpolates
+    with its neighbours, which makes the cut exact wherever the sketch is.
     """
     group = group or ["series"]
     vals = points.where(F.col(value).isNotNull())
-    sizes = vals.groupBy(*group).agg(
+    near = vals.groupBy(*group).agg(F.percentile_approx(value, fraction, accuracy).alias("__near"))
+    v, near_value = F.col(value), F.col("__near")
+    around = vals.join(near, on=group).groupBy(*group, "__near").agg(
         F.count(F.lit(1)).alias("__n"),
-        F.percentile_approx(value, fraction, accuracy).alias("__approx"),
-    )
-    short = (
-        vals.join(sizes.where(F.col("__n") < exact_below).select(*group), on=group, how="left_semi")
-        .groupBy(*group)
-        .agg(F.percentile(F.col(value), F.lit(fraction)).alias("__exact"))
-    )
-    cuts = sizes.join(short, on=group, how="left").select(
-        *group, F.coalesce(F.col("__exact"), F.col("__approx").cast("double")).alias("cut")
+        F.count_if(v < near_value).alias("__less"),
+        F.count_if(v <= near_value).alias("__upto"),
+        F.max(F.when(v < near_value, v)).alias("__below"),
+        F.min(F.when(v > near_value, v)).alias("__above"),
     )
+    position = F.lit(fraction) * (F.col("__n") - 1)
+
+    def at(rank: Column) -> Column:
+        return (
+            F.when(rank == F.col("__less") - 1, F.col("__below"))
+            .when(rank == F.col("__upto"), F.col("__above"))
+            .otherwise(near_value)
+        )
+
+    low, high = at(F.floor(position)), at(F.ceil(position))
+    cuts = around.select(*group, (low + (position - F.floor(position)) * (high - low)).cast("double").alias("cut"))
     out = points.join(cuts, on=group, how="left")
     return out.withColumn("label", F.when(F.col(value) < F.col("cut"), -1).otherwise(1).cast("int"))

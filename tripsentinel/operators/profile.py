@@ -110,8 +110,7 @@ def equal_width_histogram(
         .when((raw < bins - 1) & (x >= edge(raw + 1)), raw + 1)
         .otherwise(raw)
     )
-    # One row per group: its size is the number of groups, not of rows.
-    joined = vals.join(F.broadcast(bounds), on=keys, how="inner")
+    joined = vals.join(bounds, on=keys, how="inner")
     counts = joined.select(*keys, fixed.alias("bin")).groupBy(*keys, "bin").agg(F.count(F.lit(1)).alias("count"))
     grid = bounds.select(*keys, "__lo", "__hi", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
     return grid.join(counts, on=keys + ["bin"], how="left").select(
