@@ -26,7 +26,10 @@ def test_band_results_export_files(spark, odd):
 
 def test_metrics_export_and_reload_round_trip(spark, odd):
     exported = ex.trip_metrics_export(spark, odd, tempfile.mkdtemp(prefix="m-")).toPandas()
-    reloaded = ex.trip_metrics_reload(spark, odd, tempfile.mkdtemp(prefix="mi-")).toPandas()
+    folder = tempfile.mkdtemp(prefix="mi-")
+    reloaded = ex.trip_metrics_reload(spark, odd, folder).toPandas()
+    with open(glob.glob(os.path.join(folder, "**", "part-*"), recursive=True)[0]) as lines:
+        assert lines.readline().startswith("\tid\t")
     assert exported.notna().all().drop(["speed"]).all()
     a = exported.sort_values("id").reset_index(drop=True)
     b = reloaded.sort_values("id").reset_index(drop=True)

@@ -33,6 +33,8 @@ def write_tsv(df: DataFrame, path: str, partition_by: str | None = None, sort_by
         .option("timestampNTZFormat", TIMESTAMP_FORMAT)
         .option("timestampFormat", TIMESTAMP_FORMAT)
     )
+    if "" in df.columns:  # else its name would be written as two quotes
+        writer = writer.option("emptyValue", "")
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.csv(path)
@@ -54,7 +56,7 @@ def with_row_index(df: DataFrame, name: str = "") -> DataFrame:
     # One row per partition, so broadcasting the offsets is safe.
     indexed = base.join(F.broadcast(offsets), on="__pid")
     return indexed.select(
-        (F.col("__off") + F.col("__pos")).alias(name or "__index"), *[F.col(f"`{c}`") for c in df.columns]
+        (F.col("__off") + F.col("__pos")).alias(name), *[F.col(f"`{c}`") for c in df.columns]
     )
 
 
