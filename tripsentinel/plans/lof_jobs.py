@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripsentinel.operators.knn import knn_join
-from tripsentinel.operators.lof import iterated_lof, local_outlier_factor
+from tripsentinel.operators.lof import iterated_lof, local_outlier_factor, scored_rounds
 from tripsentinel.plans.hourly_jobs import TRIP_FEATURES_SQL, trip_feature_rows
 from tripsentinel.schema import LOF_FACTORS
 
@@ -45,6 +45,16 @@ def lof_rounds(
     return steps, last, points
 
 
+def lof_round_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Outlier-factor score and label of every trip in each round it entered,
+    to see how a trip came to be kept or dropped."""
+    rounds = scored_rounds(lof_points(spark, tables_dir), LOF_FACTORS, ROUND_NEIGHBOURS)
+    out = spark.createDataFrame([], "id string, round int, lof double, label int")
+    for r, scores in enumerate(rounds, start=1):
+        out = out.unionByName(scores.select("id", F.lit(r).alias("round"), "lof", "label"))
+    return out
+
+
 def lof_step_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every trip with its label in each round, null where not passed on."""
     steps, _, _ = lof_rounds(spark, tables_dir)
