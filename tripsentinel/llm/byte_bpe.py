@@ -30,11 +30,13 @@ from tripsentinel.sources.tables import read_table
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CACHE_SIZE = 300_000
+#: Most entries of each cache of a Python worker. Frequent words come early, so full caches keep what they have.
+CACHE_SIZE = 400_000
 LONG_PIECE = 200
 NEVER = 1 << 60
 
 _SPLIT = regex.compile(SPLIT_PATTERN)
+_PUNCTUATION = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 _SPACE_BEFORE_SPACE = re.compile(r" (?:\s|\Z)")
 
 
@@ -144,9 +146,8 @@ class ByteBpe:
                         rank = find(tail + head)
                         if rank is not None and rank < tail_used and rank <= head_used:
                             stays = False
-        if len(self._unmerged) >= CACHE_SIZE:
-            self._unmerged.clear()
-        self._unmerged[left, right] = stays
+        if len(self._unmerged) < CACHE_SIZE:
+            self._unmerged[left, right] = stays
         return stays
 
     def extend(self, piece: bytes, last: list[int]) -> list[int]:
@@ -184,7 +185,8 @@ class ByteBpe:
                         break
             else:
                 raise ValueError(f"the vocabulary lacks byte {prefix[-1]}")
-            self._last[prefix] = known
+            if len(self._last) < CACHE_SIZE:
+                self._last[prefix] = known
         return known
 
     def encode_piece(self, piece: bytes) -> list[int]:
@@ -207,10 +209,20 @@ class ByteBpe:
         return array("i", [t for piece in _SPLIT.findall(text) for t in self.encode_piece(piece.encode())]).tobytes()
 
     def _chunk(self, chunk: str) -> bytes:
-        """Ids of a space and the characters up to the next one."""
-        if chunk.isalpha():
-            return array("i", self.encode_piece(b" " + chunk.encode())).tobytes()
-        return self._packed(" " + chunk)
+        """Ids of a space and the characters up to the next one. A word and the
+        punctuation after it are separate matches of the split pattern."""
+        ids = self._chunks.get(chunk)
+        if ids is None:
+            word = chunk.rstrip(_PUNCTUATION)
+            if not word.isalpha():
+                ids = self._packed(" " + chunk)
+            elif word != chunk:
+                ids = self._chunk(word) + self._packed(chunk[len(word) :])
+            else:
+                ids = array("i", self.encode_piece(b" " + chunk.encode())).tobytes()
+            if len(self._chunks) < CACHE_SIZE:
+                self._chunks[chunk] = ids
+        return ids
 
     def encode(self, text: str) -> np.ndarray:
         """Token ids of a text."""
@@ -224,20 +236,14 @@ class ByteBpe:
         chunks are looked up. Texts with other runs of white space take the
         pattern as a whole.
         """
-        if len(self._last) > CACHE_SIZE:
-            self._last = {b"": -1}
-        if len(self._chunks) > CACHE_SIZE:
-            self._chunks = {}
         if _SPACE_BEFORE_SPACE.search(text):
             return self._packed(text)
-        known = self._chunks
         first, *chunks = text.split(" ")
-        found = list(map(known.get, chunks))
+        found = list(map(self._chunks.get, chunks))
         if None in found:
             for at, ids in enumerate(found):
                 if ids is None:
-                    chunk = chunks[at]
-                    found[at] = known[chunk] = known.get(chunk) or self._chunk(chunk)
+                    found[at] = self._chunk(chunks[at])
         return self._packed(first) + b"".join(found)
 
     def decode(self, tokens: list[int]) -> bytes:
@@ -271,8 +277,9 @@ class Tokenizer:
 
         @F.arrow_udf("binary")
         def decode(tokens: pa.Array) -> pa.Array:
-            encoder = _encoder(shared)
-            return pa.array([encoder.decode(ids.values.to_pylist() if ids.is_valid else []) for ids in tokens], pa.binary())
+            encoder, ids = _encoder(shared), np.asarray(tokens.values)
+            bounds = zip(tokens.offsets.to_pylist(), tokens.value_lengths().fill_null(0).to_pylist())
+            return pa.array([encoder.decode(ids[at : at + n].tolist()) for at, n in bounds], pa.binary())
 
         self._encode, self._decode = encode, decode
 
