@@ -15,6 +15,7 @@ data.
 from __future__ import annotations
 
 import base64
+import hashlib
 import os
 import re
 from array import array
@@ -251,14 +252,15 @@ class ByteBpe:
         return b"".join(map(self.token_bytes.__getitem__, tokens))
 
 
-_ENCODERS: dict[int, ByteBpe] = {}
+_ENCODERS: dict[str, ByteBpe] = {}
 
 
-def _encoder(shared) -> ByteBpe:
-    """One encoder for each Python worker and broadcast vocabulary."""
-    if id(shared.value) not in _ENCODERS:
-        _ENCODERS[id(shared.value)] = ByteBpe(shared.value)
-    return _ENCODERS[id(shared.value)]
+def _encoder(digest: str, shared) -> ByteBpe:
+    """One encoder for each Python worker and vocabulary. Workers outlive a
+    job, so the vocabulary's digest is the key, not the job's own broadcast."""
+    if digest not in _ENCODERS:
+        _ENCODERS[digest] = ByteBpe(shared.value)
+    return _ENCODERS[digest]
 
 
 class Tokenizer:
@@ -266,10 +268,12 @@ class Tokenizer:
 
     def __init__(self, spark: SparkSession, rank_file: str):
         shared = spark.sparkContext.broadcast(read_ranks(rank_file))
+        with open(rank_file, "rb") as file:
+            digest = hashlib.file_digest(file, "sha256").hexdigest()
 
         @F.arrow_udf("array<int>")
         def encode(texts: pa.Array) -> pa.Array:
-            encoder = _encoder(shared)
+            encoder = _encoder(digest, shared)
             found = [encoder.pack(text.as_py() or "") for text in texts]
             ends = np.cumsum([0, *map(len, found)]) // 4
             ids = pa.Array.from_buffers(pa.int32(), int(ends[-1]), [None, pa.py_buffer(b"".join(found))])
@@ -277,7 +281,7 @@ class Tokenizer:
 
         @F.arrow_udf("binary")
         def decode(tokens: pa.Array) -> pa.Array:
-            encoder, ids = _encoder(shared), np.asarray(tokens.values)
+            encoder, ids = _encoder(digest, shared), np.asarray(tokens.values)
             bounds = zip(tokens.offsets.to_pylist(), tokens.value_lengths().fill_null(0).to_pylist())
             return pa.array([encoder.decode(ids[at : at + n].tolist()) for at, n in bounds], pa.binary())
 
