@@ -3,12 +3,10 @@ rows, ordered peeks, key lookups, threshold filters and validation checks."""
 
 from __future__ import annotations
 
-import heapq
 from functools import reduce
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -26,34 +24,14 @@ def complete_rows(df: DataFrame) -> DataFrame:
 
 
 def head_by_key(df: DataFrame, key: str, n: int = 5) -> DataFrame:
-    """The ``n`` rows with the smallest distinct keys (binary string order),
+    """The rows with the ``n`` smallest distinct keys (binary string order),
     repeated rows once.
 
-    Each partition first reduces itself to its ``n`` smallest distinct keys
-    (no shuffle of the table); only those few keys are merged globally and
-    then joined back, so the cost is one scan whatever the table size.
+    Spark applies the rank limit within each partition before the shuffle, so
+    only a few rows of each partition are merged, whatever the table size.
     """
-    key_type = df.schema[key].dataType.simpleString()
-
-    def smallest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        best: list = []
-        for pdf in batches:
-            pool = set(best) | set(pdf[key].dropna().tolist())
-            best = heapq.nsmallest(n, pool, key=_order_key)
-        yield pd.DataFrame({key: pd.Series(best, dtype=object)})
-
-    keys = (
-        df.select(key)
-        .mapInPandas(smallest, schema=f"{key} {key_type}")
-        .distinct()
-        .orderBy(key)
-        .limit(n)
-    )
-    return df.join(F.broadcast(keys), on=key, how="left_semi").distinct().orderBy(key)
-
-
-def _order_key(v):
-    return v.encode("utf-8") if isinstance(v, str) else v
+    ranked = df.where(F.col(key).isNotNull()).withColumn("__rank", F.dense_rank().over(Window.orderBy(key)))
+    return ranked.where(F.col("__rank") <= n).drop("__rank").distinct().orderBy(key)
 
 
 def lookup(df: DataFrame, key: str, value) -> DataFrame:

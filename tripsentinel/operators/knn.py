@@ -291,8 +291,6 @@ def plan_neighbours(
 
     frac = min(1.0, sample_size / max(n, 1))
     sample = pts.sample(fraction=frac, seed=seed).select(*dims).toPandas().to_numpy(dtype=np.float64)
-    if len(sample) == 0:
-        sample = pts.select(*dims).limit(sample_size).toPandas().to_numpy(dtype=np.float64)
     tree = build_kd_tree(sample, depth)
 
     @F.pandas_udf(T.IntegerType())
