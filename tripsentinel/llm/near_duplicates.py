@@ -94,6 +94,8 @@ def near_duplicate_groups(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFr
     components = distinct.join(regrouped, "fp", "left").select(
         "fp", F.coalesce("component_id", "low").alias("component_id")
     )
+    # As a table of its own, so that adaptive execution can split a fingerprint that many documents share.
+    components = cut_lineage(components, "simhash-groups")
     return hashed.join(components, "fp").select(
         "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"
     )
