@@ -25,9 +25,17 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest doc_id of each group of near-duplicates."""
-    groups = near_duplicates.near_duplicate_groups(docs)
-    return docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """The document with the smallest doc_id of each group of near-duplicates.
+    Different texts may share a doc_id, and rows alike in doc_id and text are
+    copies of each other: one of them stays."""
+    key = F.struct("doc_id", mixing.row_hash().alias("hash")).alias("doc_id")
+    groups = near_duplicates.near_duplicate_groups(docs.select(key, "text"))
+    copies = groups.groupBy("doc_id", "component_id").count().where("doc_id <> component_id or count > 1")
+    copies = cut_lineage(copies.select("doc_id.hash", (F.col("doc_id") == F.col("component_id")).alias("first")), "copies")
+    rows = docs.select(mixing.row_hash().alias("hash"), F.struct("*").alias("row"))
+    single = rows.join(copies, "hash", "left_anti")
+    repeated = rows.join(copies.where("first"), "hash", "left_semi").dropDuplicates(["hash"])
+    return single.unionByName(repeated).select("row.*")
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
