@@ -56,11 +56,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, and whether they decode to its exact text."""
     tokenizer = byte_bpe.Tokenizer(spark, byte_bpe.rank_file())
-    encoded = docs.select("doc_id", "source", "text", tokenizer.encode(docs["text"]).alias("tokens"))
-    text = F.coalesce("text", F.lit("")).cast("binary")
-    return encoded.select(
-        "doc_id", "source", "tokens", F.size("tokens").alias("n_tokens"), (tokenizer.decode(F.col("tokens")) == text).alias("exact")
-    )
+    encoded = docs.select("doc_id", "source", "text", tokenizer.round_trip(docs["text"]).alias("found"))
+    exact = F.col("found.decoded") == F.coalesce("text", F.lit("")).cast("binary")
+    return encoded.select("doc_id", "source", "found.tokens", F.size("found.tokens").alias("n_tokens"), exact.alias("exact"))
 
 
 STAGES = [

@@ -271,13 +271,22 @@ class Tokenizer:
         with open(rank_file, "rb") as file:
             digest = hashlib.file_digest(file, "sha256").hexdigest()
 
+        def lists(packed: list[bytes]) -> pa.Array:
+            ends = np.cumsum([0, *map(len, packed)]) // 4
+            ids = pa.Array.from_buffers(pa.int32(), int(ends[-1]), [None, pa.py_buffer(b"".join(packed))])
+            return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), ids)
+
         @F.arrow_udf("array<int>")
         def encode(texts: pa.Array) -> pa.Array:
             encoder = _encoder(digest, shared)
-            found = [encoder.pack(text.as_py() or "") for text in texts]
-            ends = np.cumsum([0, *map(len, found)]) // 4
-            ids = pa.Array.from_buffers(pa.int32(), int(ends[-1]), [None, pa.py_buffer(b"".join(found))])
-            return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), ids)
+            return lists([encoder.pack(text.as_py() or "") for text in texts])
+
+        @F.arrow_udf("struct<tokens:array<int>,decoded:binary>")
+        def round_trip(texts: pa.Array) -> pa.Array:
+            encoder = _encoder(digest, shared)
+            packed = [encoder.pack(text.as_py() or "") for text in texts]
+            decoded = pa.array((encoder.decode(np.frombuffer(ids, np.int32).tolist()) for ids in packed), pa.binary())
+            return pa.StructArray.from_arrays([lists(packed), decoded], names=["tokens", "decoded"])
 
         @F.arrow_udf("binary")
         def decode(tokens: pa.Array) -> pa.Array:
@@ -285,7 +294,7 @@ class Tokenizer:
             bounds = zip(tokens.offsets.to_pylist(), tokens.value_lengths().fill_null(0).to_pylist())
             return pa.array([encoder.decode(ids[at : at + n].tolist()) for at, n in bounds], pa.binary())
 
-        self._encode, self._decode = encode, decode
+        self._encode, self._decode, self._round_trip = encode, decode, round_trip
 
     def encode(self, text: Column) -> Column:
         """Token ids (array of int) of a text column; null and empty texts have none."""
@@ -295,6 +304,11 @@ class Tokenizer:
         """Bytes of a column of token ids; null gives no bytes."""
         return self._decode(tokens)
 
+    def round_trip(self, text: Column) -> Column:
+        """Struct of a text's ``tokens`` and the bytes ``decoded`` from them.
+        Spark would encode twice if ``decode`` took the result of ``encode``."""
+        return self._round_trip(text)
+
 
 def rank_file(folder: str | None = None) -> str:
     """Path of the multilingual vocabulary in ``folder`` (default: the folder
@@ -307,12 +321,12 @@ def token_digests(spark: SparkSession, docs: DataFrame, ranks: str | None = None
     joined by commas, and the SHA-256 of the bytes they decode to. Null and
     empty texts have no tokens; other columns of ``docs`` aren't read."""
     tokenizer = Tokenizer(spark, ranks or rank_file())
-    encoded = docs.select("doc_id", tokenizer.encode(F.col("text")).alias("tokens"))
+    encoded = docs.select("doc_id", tokenizer.round_trip(F.col("text")).alias("found")).select("doc_id", "found.*")
     return encoded.select(
         "doc_id",
         F.size("tokens").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("tokens").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(tokenizer.decode(F.col("tokens")), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
