@@ -57,7 +57,7 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, and whether they decode to its exact text."""
     tokenizer = byte_bpe.Tokenizer(spark, byte_bpe.rank_file())
     encoded = docs.select("doc_id", "source", "text", tokenizer.round_trip(docs["text"]).alias("found"))
-    exact = F.col("found.decoded") == F.coalesce("text", F.lit("")).cast("binary")
+    exact = F.col("found.decoded_sha256") == F.sha2(F.coalesce("text", F.lit("")), 256)
     return encoded.select("doc_id", "source", "found.tokens", F.size("found.tokens").alias("n_tokens"), exact.alias("exact"))
 
 

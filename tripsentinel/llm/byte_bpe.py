@@ -271,22 +271,27 @@ class Tokenizer:
         with open(rank_file, "rb") as file:
             digest = hashlib.file_digest(file, "sha256").hexdigest()
 
-        def lists(packed: list[bytes]) -> pa.Array:
-            ends = np.cumsum([0, *map(len, packed)]) // 4
-            ids = pa.Array.from_buffers(pa.int32(), int(ends[-1]), [None, pa.py_buffer(b"".join(packed))])
-            return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), ids)
+        def lists(ids: bytearray, ends: list[int]) -> pa.Array:
+            numbers = pa.Array.from_buffers(pa.int32(), len(ids) // 4, [None, pa.py_buffer(ids)])
+            return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), numbers)
 
         @F.arrow_udf("array<int>")
         def encode(texts: pa.Array) -> pa.Array:
-            encoder = _encoder(digest, shared)
-            return lists([encoder.pack(text.as_py() or "") for text in texts])
+            encoder, ids, ends = _encoder(digest, shared), bytearray(), [0]
+            for text in texts:
+                ids += encoder.pack(text.as_py() or "")
+                ends.append(len(ids) // 4)
+            return lists(ids, ends)
 
-        @F.arrow_udf("struct<tokens:array<int>,decoded:binary>")
+        @F.arrow_udf("struct<tokens:array<int>,decoded_sha256:string>")
         def round_trip(texts: pa.Array) -> pa.Array:
-            encoder = _encoder(digest, shared)
-            packed = [encoder.pack(text.as_py() or "") for text in texts]
-            decoded = pa.array((encoder.decode(np.frombuffer(ids, np.int32).tolist()) for ids in packed), pa.binary())
-            return pa.StructArray.from_arrays([lists(packed), decoded], names=["tokens", "decoded"])
+            encoder, ids, ends, decoded = _encoder(digest, shared), bytearray(), [0], []
+            for text in texts:
+                packed = encoder.pack(text.as_py() or "")
+                decoded.append(hashlib.sha256(encoder.decode(np.frombuffer(packed, np.int32).tolist())).hexdigest())
+                ids += packed
+                ends.append(len(ids) // 4)
+            return pa.StructArray.from_arrays([lists(ids, ends), pa.array(decoded, pa.string())], names=["tokens", "decoded_sha256"])
 
         @F.arrow_udf("binary")
         def decode(tokens: pa.Array) -> pa.Array:
@@ -305,8 +310,8 @@ class Tokenizer:
         return self._decode(tokens)
 
     def round_trip(self, text: Column) -> Column:
-        """Struct of a text's ``tokens`` and the bytes ``decoded`` from them.
-        Spark would encode twice if ``decode`` took the result of ``encode``."""
+        """Struct of a text's ``tokens`` and the SHA-256 of the bytes they decode
+        to. Spark would encode twice if ``decode`` took the result of ``encode``."""
         return self._round_trip(text)
 
 
@@ -326,7 +331,7 @@ def token_digests(spark: SparkSession, docs: DataFrame, ranks: str | None = None
         "doc_id",
         F.size("tokens").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("tokens").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        "decoded_sha256",
     )
 
 

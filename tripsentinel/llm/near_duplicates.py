@@ -46,7 +46,7 @@ def fingerprints(text: Column, words: int = SHINGLE_WORDS) -> Column:
 
     @F.arrow_udf("bigint")
     def hashed(texts: pa.Array) -> pa.Array:
-        return pa.array([simhash(text, words) for text in texts.to_pylist()], pa.int64())
+        return pa.array([simhash(text.as_py(), words) for text in texts], pa.int64())
 
     return hashed(text)
 

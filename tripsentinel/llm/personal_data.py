@@ -128,7 +128,7 @@ def spans(text: Column) -> Column:
     @F.arrow_udf("array<struct<kind:string,start:int,end:int>>")
     def find(texts: pa.Array) -> pa.Array:
         kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
-        found = ([{"kind": k, "start": s, "end": e} for k, s, e in find_spans(text)] for text in texts.to_pylist())
+        found = ([{"kind": k, "start": s, "end": e} for k, s, e in find_spans(text.as_py())] for text in texts)
         return pa.array(found, kind)
 
     return find(text)
@@ -139,7 +139,7 @@ def redacted(text: Column) -> Column:
 
     @F.arrow_udf("string")
     def redact(texts: pa.Array) -> pa.Array:
-        return pa.array(map(redact_text, texts.to_pylist()), pa.string())
+        return pa.array((redact_text(text.as_py()) for text in texts), pa.string())
 
     return redact(text)
 

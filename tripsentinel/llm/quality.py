@@ -13,6 +13,7 @@ drawn by the hash of doc_id; every document is scored.
 from __future__ import annotations
 
 import zlib
+from collections.abc import Sequence
 from dataclasses import dataclass
 from operator import eq
 
@@ -134,11 +135,11 @@ class CoTrained:
         return probability(np.c_[logits[0], logits[1], self.combined.logit(np.c_[tuple(logits)])])
 
 
-def _views(columns: list[list]) -> tuple[np.ndarray, np.ndarray]:
+def _views(columns: Sequence[pa.Array]) -> tuple[np.ndarray, np.ndarray]:
     texts, *metadata = columns
     return (
-        np.array([text_view(t) for t in texts]).reshape(len(texts), -1),
-        np.array([metadata_view(*row) for row in zip(*metadata)]).reshape(len(texts), -1),
+        np.array([text_view(t.as_py()) for t in texts]).reshape(len(texts), -1),
+        np.array([metadata_view(*row) for row in zip(*(m.to_pylist() for m in metadata))]).reshape(len(texts), -1),
     )
 
 
@@ -154,7 +155,7 @@ def train(docs: DataFrame, labels: DataFrame) -> CoTrained:
 
     @F.arrow_udf("struct<text:array<double>,metadata:array<double>>")
     def viewed(*columns: pa.Array) -> pa.Array:
-        text, metadata = _views([c.to_pylist() for c in columns])
+        text, metadata = _views(columns)
         return pa.StructArray.from_arrays(
             [pa.array(list(v), pa.list_(pa.float64())) for v in (text, metadata)], names=["text", "metadata"]
         )
@@ -182,7 +183,7 @@ def quality_scores(model: CoTrained, *columns: Column | str) -> Column:
 
     @F.arrow_udf("struct<by_text:double,by_metadata:double,quality:double>")
     def scored(*values: pa.Array) -> pa.Array:
-        found = model.score(_views([v.to_pylist() for v in values]))
+        found = model.score(_views(values))
         return pa.StructArray.from_arrays([pa.array(c) for c in found.T], names=["by_text", "by_metadata", "quality"])
 
     return scored(*columns or VIEW_COLUMNS)
