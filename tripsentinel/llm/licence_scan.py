@@ -1,10 +1,11 @@
 """Licence scans by sentence rules.
 
-Texts are cut into sentences. A normalised sentence that is known maps to its
-identifier, and the sequence of identifiers is matched against ordered rules,
-each a run of sentences that together state one licence. Longer rules come
-first and use up what they match, so the grant of one licence isn't also read
-as a shorter notice. Everything is a column expression.
+Texts are cut into sentences, which may run over several lines and stand in
+comments. A known sentence maps to its identifier, and the sequence of
+identifiers is matched against ordered rules, each a run of sentences that
+together state one licence. Longer rules come first and use up what they match,
+so the grant of one licence isn't also read as a shorter notice. Everything is
+a column expression.
 """
 
 from __future__ import annotations
@@ -14,40 +15,68 @@ from pyspark.sql import functions as F
 
 from tripsentinel.sources.tables import read_table
 
-#: Normalised sentences (lower case, other than letters and digits as one
-#: space) and their identifiers.
+_UNDER = r"(?:(?:this|the) (?:\w+ ){1,3}is |is )?(?:licensed|released|distributed|available|published) under (?:the terms of )?(?:the |an? )?"
+_GPL = "(?:gnu )?(?:general public license|gpl)(?: version)? v?"
+_GPL_GRANT = (
+    "(?:\\w+ ){1,4}is free software you can redistribute it and or modify it under the terms of the gnu general "
+    "public license as published by the free software foundation either version %d of the license or at your option any later version"
+)
+#: Patterns of normalised sentences (lower case, other than letters and digits
+#: as one space) and their identifiers, in the order in which they are tried.
+#: ``...`` stands for any words.
 SENTENCES = {
-    "licensed under the apache license version 2 0": "apache2",
-    "licensed under the apache license version 2 0 the license": "apache2",
+    _UNDER + "apache license(?: version)? 2 0(?: the license)?": "apache2",
+    "apache license version 2 0 january 2004": "apache2",
     "you may not use this file except in compliance with the license": "apacheUse",
     "you may obtain a copy of the license at": "apacheCopy",
+    "https? www apache org licenses(?: license 2 0(?: txt)?)?": "apacheAddress",
     "unless required by applicable law or agreed to in writing software distributed under the license is distributed on an as is basis without warranties or conditions of any kind either express or implied": "apacheWarranty",
     "see the license for the specific language governing permissions and limitations under the license": "apacheSee",
-    "released under the mit license": "mitName",
-    "licensed under the mit license": "mitName",
-    "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software to deal in the software without restriction": "mitGrant",
-    "the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software": "mitNotice",
-    "this work is licensed under the gnu general public license version 3": "gpl3Name",
-    "licensed under the gnu general public license version 3": "gpl3Name",
-    "licensed under the gnu general public license version 2": "gpl2Name",
-    "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version": "gpl3Grant",
-    "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 2 of the license or at your option any later version": "gpl2Grant",
+    _UNDER + "mit license": "mitName",
+    "(?:the )?mit license(?: mit)?": "mitName",
+    "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software to deal in the software without restriction"
+    "(?: including without limitation the rights to use copy modify merge publish distribute sublicense and or sell copies of the software and to permit persons to whom the software is furnished to do so subject to the following conditions)?": "mitGrant",
+    "the above copyright notice and this permission notice(?: including the next paragraph)? shall be included in all copies or substantial portions of the software": "mitNotice",
+    _GPL_GRANT % 3: "gpl3Grant",
+    _GPL_GRANT % 2: "gpl2Grant",
+    _UNDER + _GPL + "3(?: 0)?": "gpl3Name",
+    _UNDER + _GPL + "2(?: 0)?": "gpl2Name",
+    "gnu general public license version 3 29 june 2007": "gpl3Name",
+    "gnu general public license version 2 june 1991": "gpl2Name",
+    "see the gnu general public license for more details": "gplSee",
+    "you should have received a copy of the gnu general public license along with \\w+(?: \\w+)?": "gplCopy",
+    "if not see https? www gnu org licenses": "gplCopy",
     "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met": "bsdGrant",
     "redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer": "bsdSource",
     "redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer in the documentation and or other materials provided with the distribution": "bsdBinary",
-    "licensed under cc by nc 4 0": "ccByNc4",
-    "licensed under cc by 4 0": "ccBy4",
-    "licensed under cc by sa 4 0": "ccBySa4",
-    "this work is licensed under a creative commons attribution 4 0 international license": "ccBy4",
-    "this work is licensed under a creative commons attribution noncommercial 4 0 international license": "ccByNc4",
-    "all rights reserved": "reserved",
+    "all advertising materials mentioning features or use of this software must display the following acknowledge?ment(?: ...)?": "bsdAdvertising",
+    "(?:neither )?the names? of ... may(?: not)? be used to endorse or promote products derived from this software without(?: specific)? prior written permission": "bsdNames",
+    "this software is provided by ... copyright ... disclaimed": "disclaimer",
+    "in no event shall ... copyright ... be liable ...": "disclaimer",
+    _UNDER + "cc by nc 4 0": "ccByNc4",
+    _UNDER + "cc by 4 0": "ccBy4",
+    _UNDER + "cc by sa 4 0": "ccBySa4",
+    _UNDER + "creative commons attribution 4 0 international license": "ccBy4",
+    _UNDER + "creative commons attribution noncommercial 4 0 international license": "ccByNc4",
+    _UNDER + "creative commons attribution sharealike 4 0 international license": "ccBySa4",
+    "(?:copyright ... )?all rights reserved": "reserved",
+    "copyright (?:c|[12][0-9]{3}|year|yyyy)(?: [^\n=]*)?": "copyright",
 }
 #: Licences and the runs of sentences that state them, in the order in which they are tried.
 RULES = (
+    ("Apache-2.0", "apache2 apacheUse apacheCopy apacheAddress apacheWarranty apacheSee"),
     ("Apache-2.0", "apache2 apacheUse apacheCopy apacheWarranty apacheSee"),
     ("MIT", "mitName mitGrant mitNotice"),
-    ("MIT", "mitGrant mitNotice"),
-    ("BSD-2-Clause", "bsdGrant bsdSource bsdBinary"),
+    *(
+        (name, start + run)
+        for name, run in (
+            ("MIT", "mitGrant mitNotice"),
+            ("BSD-4-Clause", "bsdGrant bsdSource bsdBinary bsdAdvertising bsdNames"),
+            ("BSD-3-Clause", "bsdGrant bsdSource bsdBinary bsdNames"),
+            ("BSD-2-Clause", "bsdGrant bsdSource bsdBinary"),
+        )
+        for start in ("reserved ", "")  # their texts may begin with these words
+    ),
     ("Apache-2.0", "apache2"),
     ("MIT", "mitName"),
     ("MIT", "mitGrant"),
@@ -60,22 +89,35 @@ RULES = (
     ("CC-BY-4.0", "ccBy4"),
     ("all-rights-reserved", "reserved"),
 )
+#: Sentences end at full stops and at lines without letters and digits, such as those between paragraphs of a comment.
+SENTENCE_ENDS = r"(?<=[.!?])\s+|\n[^\p{L}\p{N}\n]*\n"
 #: Every known sentence has one of these; other sentences with one count as unknown notices.
-CUES = r"(?i)licen[cs]e|copyright|rights reserved|permission is hereby|redistribut|free software"
+CUES = r"(?i)licen[cs]e|copyright|rights reserved|permission is hereby|redistribut|free software|endorse or promote|all advertising materials"
 
 
-def _identifier(sentence: Column) -> Column:
-    plain = F.trim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", " "))
-    found = F.when(F.lit(False), "")
+def _identifiers(sentence: Column) -> Column:
+    """Identifiers of the known sentences in a sentence as the text has it, and
+    ``unknown`` for each rest with a cue. Headings and lines without a full stop
+    run on into what follows, so a known sentence may begin and end at any line,
+    colon or semicolon."""
+    words = F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N};:\n]+", " ")
+    marked = F.trim(F.regexp_replace(words, r" ?[;:\n][ ;:\n]*", "\n"))
     for known, name in SENTENCES.items():
-        found = found.when(plain == known, name)
-    return found.otherwise("unknown")
+        pattern = known.replace("...", "[^=]*?").replace(" ", r"[ \n]")
+        marked = F.regexp_replace(marked, rf"(?<![^\n=]){pattern}(?![^\n=])", f"={name}=")
+    # Every second part is an identifier.
+    parts = F.transform(
+        F.split(marked, "="), lambda part, i: F.when(i % 2 == 1, part).when(part.rlike(CUES), F.lit("unknown"))
+    )
+    return F.filter(parts, lambda part: part.isNotNull())
 
 
 def sentence_identifiers(text: Column) -> Column:
     """Identifiers of the sentences of a text that speak of licences, in order."""
-    notices = F.filter(F.split(text, r"(?<=[.!?;:])\s+|\n+"), lambda s: s.rlike(CUES))
-    return F.when(text.rlike(CUES), F.transform(notices, _identifier)).otherwise(F.array().cast("array<string>"))
+    notices = F.filter(F.split(text, SENTENCE_ENDS), lambda s: s.rlike(CUES))
+    return F.when(text.rlike(CUES), F.flatten(F.transform(notices, _identifiers))).otherwise(
+        F.array().cast("array<string>")
+    )
 
 
 def licences(identifiers: Column) -> Column:
