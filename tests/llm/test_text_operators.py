@@ -89,6 +89,22 @@ def test_luhn_and_accounts():
     assert personal_data.redact_text(None) is None
 
 
+def test_accounts_after_their_names():
+    # Made-up credentials; the account numbers are the published examples of their format.
+    key = "0123456789abcdef0123456789abcdef01234567"
+    texts = {
+        f'Was. token = "{key}" and on': [key],
+        "Password: hunter22x, api_key=Zz9-Zz9-Zz9\nSECRET = 'two words'": ["hunter22x", "Zz9-Zz9-Zz9", "two words"],
+        '{"userName": "jdoe", "db_password" : "a;b c"}': ["jdoe", "a;b c"],
+        "IBAN DE89 3704 0044 0532 0130 00 BIC COBADEFFXXX": ["DE89 3704 0044 0532 0130 00"],
+        "Iban: DE89 3704 0044 0532 0130 00 EUR 500": ["DE89 3704 0044 0532 0130 00"],
+        "IBAN DE88 3704 0044 0532 0130 00": [],
+        "The secret: everybody knows. The key: practise. sorted(x, key=itemgetter(1)); user: everyone": [],
+    }
+    for text, accounts in texts.items():
+        assert [text[s:e] for k, s, e in personal_data.find_spans(text) if k == "account"] == accounts, text
+
+
 def test_simhash_groups_equal_brute_force(spark):
     draw = random.Random(1)
     base = [draw.choices([f"w{i}" for i in range(50)], k=60) for _ in range(6)]

@@ -1,7 +1,7 @@
 """Personal data by anchor expansion.
 
 One Aho-Corasick pass finds the few characters that every finding contains:
-at-signs, schemes, plus signs, digits and cues such as ``password=``. From
+at-signs, schemes, plus signs, digits, and the ``=`` or ``:`` after a name such as ``password``. From
 each of these anchors a small parser expands to the finding's borders and
 validates it, so text without anchors costs no more than that pass.
 """
@@ -19,7 +19,7 @@ from tripsentinel.sources.tables import read_table
 
 #: Kinds of findings in their order in listings. The first four are the base
 #: kinds, each fixed by one pattern; ``account`` holds bank accounts, access
-#: keys and the credentials after a cue or in a URL.
+#: keys, and the credentials and user names after their name or in a URL.
 BASE_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*BASE_KINDS, "account")
 
@@ -30,12 +30,36 @@ _IP = re.compile(r"([0-9]+)\.([0-9]+)\.([0-9]+)\.([0-9]+)")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _LOGIN = re.compile(r"[^\s/?#@:]+:[^\s/?#@]+(?=@)")
-_IBAN = re.compile(r"[\s:]*([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30})(?![A-Za-z0-9])")
-_SECRET = re.compile(r"[^\s\"'&;,]{8,}")
+# Countries by the length of their account numbers.
+_IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+_IBAN = re.compile(
+    r"(?:[\s.-]*(?i:number|no|nr)\b)?[\s:=.\"'-]*((?:%s))(?![A-Za-z0-9])"
+    % "|".join(
+        rf"(?:{'|'.join(names.split())})[0-9]{{2}}(?: ?[A-Z0-9]){{{length - 4}}}" for length, names in _IBAN_COUNTRIES.items()
+    )
+)
+# What names a credential or a user, at the end of what stands before "=" or ":".
+# Names that are also common words, in groups "word" and "user", need a value that doesn't look like one.
+_NAME = re.compile(
+    r"""(?:(?P<secret>passwor[dt]|passwd|passphrase|passcode|pwd|kennwort|mot\ de\ passe|contrase\u00f1a
+    |(?:api|access|secret|private|auth|account|encryption|signing)[\ _-]?key|(?:access|auth|api|bearer|refresh|session)[\ _-]?token
+    |client[\ _-]?secret)|(?P<word>token|secret|(?<![a-z])(?:key|pass|credentials?))
+    |(?P<user>user[\ _-]?(?:name|id)|benutzername|(?:account|login)[\ _-]?(?:name|id|number|no)|(?<![a-z])(?:user|login|account)))
+    ["'`\])]*[\ \t]*\Z""",
+    re.I | re.X,
+)
+_NAME_LENGTH = 40
+_VALUE = re.compile(r"""[=>]*[ \t]*(?:"([^"\n]+)"|'([^'\n]+)'|["'`]?([^\s"'`&;,]+))""")
+_PLAIN_WORD = re.compile(r"[^\W\d_]+[.!?)]*|.*[(\[].*")
 _ACCESS_KEY = re.compile(r"[A-Z0-9]{16}(?![A-Za-z0-9])")
 
 _CUES = {
-    "@": "email", "+": "phone", "://": "login", "IBAN": "iban", "iban": "iban", "password=": "secret", "AKIA": "key",
+    "@": "email", "+": "phone", "://": "login", "IBAN": "iban", "Iban": "iban", "iban": "iban", "=": "named", ":": "named", "AKIA": "key",
     **dict.fromkeys("0123456789", "digit"),
 }
 
@@ -63,6 +87,23 @@ def passes_iban(account: str) -> bool:
     return int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1
 
 
+def _named_value(text: str, at: int) -> tuple[int, int] | None:
+    """Where the credential or user name stands whose name ends before the sign at ``at``."""
+    name = _NAME.search(text[max(0, at - _NAME_LENGTH) : at])
+    value = name and _VALUE.match(text, at + 1)
+    if not value:
+        return None
+    found, quoted = value[value.lastindex], value.lastindex < 3
+    plain = _PLAIN_WORD.fullmatch(found)
+    if name["secret"]:
+        valid = len(found) >= (8 if plain else 4)
+    elif name["word"]:
+        valid = len(found) >= 8 and (quoted or (not plain and any(map(str.isdigit, found))))
+    else:
+        valid = len(found) >= 3 and " " not in found and (quoted or not plain or len(name["user"]) > len("account"))
+    return value.span(value.lastindex) if valid else None
+
+
 def find_spans(text: str | None) -> list[tuple[str, int, int]]:
     """Findings as (kind, start, end) in code points, end exclusive, ordered by
     kind and start. Findings of one kind don't overlap: the leftmost is taken,
@@ -102,8 +143,8 @@ def find_spans(text: str | None) -> list[tuple[str, int, int]]:
                 take("account", after, m.end(), True)
             elif anchor == "iban" and (m := _IBAN.match(text, after)):
                 take("account", m.start(1), m.end(1), passes_iban(m[1]))
-            elif anchor == "secret" and (m := _SECRET.match(text, after)):
-                take("account", after, m.end(), True)
+            elif anchor == "named" and (span := _named_value(text, at)):
+                take("account", *span, True)
             elif anchor == "key" and (m := _ACCESS_KEY.match(text, after)):
                 take("account", at, m.end(), True)
     return [span for kind in KINDS for span in found[kind]]
