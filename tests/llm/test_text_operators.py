@@ -178,6 +178,22 @@ def test_main_text():
     assert [main_text.extract_text(x) for x in (None, "", "<p>a < b", "no tags", "<div")] == ["", "", "a < b", "no tags", "<div"]
 
 
+def test_main_text_keeps_whole_articles():
+    article = "<article><h1>Title</h1><p>One, two. Three, four, and so on.</p></article>"
+    whole = "Title\n\nOne, two. Three, four, and so on."
+    for page in (
+        f"<body><div class='content has-sidebar'>{article}<div class=sidebar>More, and more.</div></div>",
+        f"<body><div class='with-comments'>{article}</div>",
+        f"<body><form id=search>{article}</form>",
+        f"<body><div class='content sidebar-left'>{article}</div><div class=related><article>A teaser.</article></div>",
+        f"<body>{article}<footer>{'All, of the small print. ' * 20}</footer>",
+        f"<html><head><title>T</title><body>{article}",
+        f"<html><head><meta charset=utf-8>{article}",
+        f"<body><div class='notice'>{article.replace('article', 'div')}</div><p>Bye",
+    ):
+        assert main_text.extract_text(page) == whole, page
+
+
 def test_url_verdicts(spark):
     urls = {
         "http://A.example.NET/en/1": ("a.example.net", "/en/1", "example.net/en/", "allow"),

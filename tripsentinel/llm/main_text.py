@@ -25,13 +25,15 @@ from tripsentinel.sources.tables import read_table
 THRESHOLD = 0.3
 #: What an element takes over from its neighbours.
 SMOOTHING = 0.5
+#: An element with this share of the page's text is no mere surroundings, whatever it is called.
+MOST = 2 / 3
 #: What text counts in an element that the page itself calls its article.
 ARTICLE_WEIGHT = 6
 
 # Elements whose whole content is never text of the page.
 _RAW = frozenset("script style template noscript textarea title iframe object svg math canvas audio video select".split())
 # Elements that hold what surrounds an article.
-_AROUND = frozenset("nav footer aside form button dialog menu head".split())
+_AROUND = frozenset("nav footer aside button dialog menu".split())
 # Words in class, id or role that mark such parts.
 _AROUND_WORDS = frozenset(
     "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments consent cookie "
@@ -39,6 +41,8 @@ _AROUND_WORDS = frozenset(
     "reactions related replies reply respond share sharing sidebar signup social sponsor sponsored subscribe toolbar "
     "widget complementary contentinfo search".split()
 )
+# Words before those that tell what a part has or lacks, not what it is.
+_HAVING = frozenset("has have no not with without hide show".split())
 _ARTICLE = frozenset(("article", "main"))
 _INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike "
@@ -55,39 +59,69 @@ _SCOPES = frozenset("article aside blockquote body button div dl fieldset figure
 _TOKENS = re.compile(
     r"""<!--(?:.*?-->|.*)|<(/?)([A-Za-z][^\s/>]*)((?:=\s*"[^"]*"|=\s*'[^']*'|[^>])*+)>|<[!?/][^>]*>|[^<]+|<""", re.S
 )
-_MARKS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+_MARKS = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _WORDS = re.compile(r"[a-z]+")
 _PUNCTUATION = re.compile(r"[.,;:!?…。，、！？；：]")
 
 
-def _marks(attributes: str) -> list[str]:
-    """Words of the class, id and role attributes."""
-    found = (part for values in _MARKS.findall(attributes) for part in values if part)
-    return _WORDS.findall(" ".join(found).lower())
+def _marks(attributes: str) -> tuple[list[str], list[list[str]]]:
+    """Words of the class attribute, and of each name in class, id and role those that tell what the element is."""
+    classes, telling = [], []
+    for name, *values in _MARKS.findall(attributes):
+        for value in "".join(values).lower().split():
+            words = _WORDS.findall(value)
+            classes += words if name.lower() == "class" else ()
+            telling.append([word for before, word in zip(["", *words], words) if before not in _HAVING])
+    return classes, telling
 
 
-def _is_around(tag: str, marks: list[str], in_article: bool) -> bool:
-    if tag in ("html", "body") or tag in _ARTICLE:
+def _is_around(tag: str, in_article: bool) -> bool:
+    return tag in _AROUND or (tag == "header" and not in_article)
+
+
+def _seems_around(tag: str, marks: list[list[str]]) -> bool:
+    if tag in ("html", "body", "main"):
         return False
-    return tag in _AROUND or (tag == "header" and not in_article) or not _AROUND_WORDS.isdisjoint(marks)
+    # An article's later words may be its topics.
+    words = {word for name in marks for word in (name[:1] if tag == "article" else name)}
+    return tag == "form" or not _AROUND_WORDS.isdisjoint(words)
 
 
 def text_blocks(html: str) -> list[tuple[tuple[str, ...], str, int]]:
     """Blocks of text in page order: the path of block elements above each (tags
-    with the words of their class, id and role), its text with single spaces, and how many of its characters are links.
+    with the words of their class), its text with single spaces, and how many of its characters are links.
 
     Unclosed elements end where HTML ends them. Text of scripts, styles, forms,
-    menus and other parts around an article isn't listed.
+    menus and other parts around an article isn't listed. What only its names mark
+    as such a part isn't one if it holds the page's longest article or, without an
+    article elsewhere, most of its text.
     """
     blocks, path, parts = [], [], []
-    linked = skipped = links = 0
+    linked = links = 0
     at = 0
+    skipped = 0
+    # Text without links: of each element that seems to be surroundings, and of each article with the numbers of those around it.
+    held: list[int] = []
+    within: list[int | None] = []  # the article around each of the former
+    articles: list[tuple[list[int], list[int]]] = []
+    free = 0
+
+    def innermost() -> int | None:
+        return next((article for *_, article, _ in reversed(path) if article is not None), None)
 
     def close_block() -> None:
-        nonlocal linked
+        nonlocal linked, free
         text = " ".join(unescape("".join(parts)).split())
         if text and not skipped:
-            blocks.append((tuple(marked for _, _, marked in path), text, linked))
+            inside = [seeming for _, _, seeming, _, _ in path if seeming is not None]
+            blocks.append((tuple(marked for *_, marked in path), text, linked, inside))
+            length = max(0, len(text) - 2 * linked)
+            article = innermost()
+            free += length * (not inside)
+            for seeming in inside:
+                held[seeming] += length
+            if article is not None:
+                articles[article][0][0] += length
         parts.clear()
         linked = 0
 
@@ -108,6 +142,8 @@ def text_blocks(html: str) -> list[tuple[tuple[str, ...], str, int]]:
             raw_end = re.compile(rf"</{tag}\b[^>]*>", re.I).search(html, at)
             at = raw_end.end() if raw_end else len(html)
             continue
+        if tag == "head":  # it holds no text, and its end is often left out
+            continue
         if tag in _INLINE:
             if tag == "br":
                 parts.append(" ")
@@ -116,7 +152,7 @@ def text_blocks(html: str) -> list[tuple[tuple[str, ...], str, int]]:
             continue
         close_block()
         links = 0
-        names = [name for name, _, _ in path]
+        names = [name for name, *_ in path]
         if token[1]:
             if tag in names:
                 while path[-1][0] != tag:
@@ -133,12 +169,29 @@ def text_blocks(html: str) -> list[tuple[tuple[str, ...], str, int]]:
                 if names[depth] in _SCOPES:
                     break
         if tag not in _VOID:
-            marks = _marks(token[3])
-            around = _is_around(tag, marks, not _ARTICLE.isdisjoint(names))
-            path.append((tag, around, ".".join([tag, *marks])))
+            classes, marks = _marks(token[3])
+            around = _is_around(tag, not _ARTICLE.isdisjoint(names))
+            seeming = article = None
+            if _seems_around(tag, marks):
+                seeming = len(held)
+                held.append(0)
+                within.append(innermost())
+            elif tag in _ARTICLE:
+                article = len(articles)
+                articles.append(([0], [outer for _, _, outer, _, _ in path if outer is not None]))
+            path.append((tag, around, seeming, article, ".".join([tag, *classes])))
             skipped += around
     close_block()
-    return blocks
+    most = max(1, MOST * sum(max(0, len(text) - 2 * linked) for _, text, linked, _ in blocks))
+    best = max(range(len(articles)), key=lambda article: articles[article][0][0], default=None)
+    longest, outer = (articles[best][0][0], articles[best][1]) if articles else (0, [])
+    real = {
+        seeming
+        for seeming, length in enumerate(held)
+        if not (length >= most and (not longest or within[seeming] == best or seeming in outer))
+        and not (seeming in outer and longest > free)
+    }
+    return [(path, text, linked) for path, text, linked, inside in blocks if real.isdisjoint(inside)]
 
 
 def _element(path: tuple[str, ...]) -> tuple[str, ...]:
