@@ -194,6 +194,15 @@ def test_main_text_keeps_whole_articles():
         assert main_text.extract_text(page) == whole, page
 
 
+def test_main_text_rejects_paths_beside_the_article():
+    text = "<p>This is a sentence, and a long one, of the article. It goes on, as they do.</p>" * 8
+    page = f"""<body><main><article><h1><a href=1>Title</a></h1>{text}<h2>Part</h2><p>Short</p>
+    <ul><li><a href=2>Linked one</a><li><a href=3>Linked two</a></ul></article>
+    <div><h3>Beside</h3><p>A teaser.</p><p>Another teaser.</p></div><ul><li><a href=4>Elsewhere</a></ul></main>"""
+    found = main_text.extract_text(page).split("\n\n")
+    assert found[0] == "Title" and found[-2:] == ["Part", "Short"] and len(found) == 11
+
+
 def test_url_verdicts(spark):
     urls = {
         "http://A.example.NET/en/1": ("a.example.net", "/en/1", "example.net/en/", "allow"),

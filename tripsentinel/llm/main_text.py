@@ -1,11 +1,12 @@
 """Main text of web pages by tag-path ratios.
 
 Text under the same path of tags plays the same role on a page: the paragraphs
-of an article share one path, the entries of a menu another. So text length and
-punctuation are summed by path, not judged block by block, and a one-word
-paragraph of a long article is kept while a long advert is not. Each path's
-figures are smoothed with those of the element it stands in, fused into one
-score, and the paths near the best score are the content.
+of an article share one path, the entries of a menu another. So text length,
+links and punctuation are summed by path, not judged block by block, and a
+one-word paragraph of a long article is kept while a long advert is not. The sums
+are fused into one score for each path and smoothed over neighbouring paths, so
+that headings and short lists stay with their paragraphs. The paths near the
+best score are the content.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from html import unescape
-from math import log1p
+from math import sqrt
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,7 +24,7 @@ from tripsentinel.sources.tables import read_table
 
 #: A path is content if its score reaches this share of the page's best.
 THRESHOLD = 0.3
-#: What an element takes over from its neighbours.
+#: What share of its best neighbour's score a path has at least.
 SMOOTHING = 0.5
 #: An element with this share of the page's text is no mere surroundings, whatever it is called.
 MOST = 2 / 3
@@ -44,6 +45,9 @@ _AROUND_WORDS = frozenset(
 # Words before those that tell what a part has or lacks, not what it is.
 _HAVING = frozenset("has have no not with without hide show".split())
 _ARTICLE = frozenset(("article", "main"))
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# Elements that belong to the text of the element they stand in.
+_PARTS = frozenset("ul ol li dl dt dd blockquote table thead tbody tfoot tr td th caption figure figcaption pre header hgroup p".split()) | _HEADINGS
 _INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike "
     "strong sub sup time tt u var wbr".split()
@@ -194,42 +198,49 @@ def text_blocks(html: str) -> list[tuple[tuple[str, ...], str, int]]:
     return [(path, text, linked) for path, text, linked, inside in blocks if real.isdisjoint(inside)]
 
 
+def _tag(name: str) -> str:
+    return name.split(".")[0]
+
+
 def _element(path: tuple[str, ...]) -> tuple[str, ...]:
-    """The element whose text a path is judged with: the article it lies in,
-    else the one directly around its blocks."""
-    for depth, name in enumerate(path):
-        if name.split(".")[0] in _ARTICLE:
-            return path[: depth + 1]
-    return path[:-1]
+    """The element whose text a path belongs to: lists, tables, quotes and headings are parts of it."""
+    while path and _tag(path[-1]) in _PARTS:
+        path = path[:-1]
+    return path
 
 
 def content_paths(blocks: list[tuple[tuple[str, ...], str, int]]) -> set[tuple[str, ...]]:
-    """Paths whose fused text and punctuation ratios mark them as content.
+    """Paths whose fused text, link and punctuation figures mark them as content.
 
-    An element's sums are smoothed with half of those of the elements directly
-    around and in it, other than the body, which holds everything.
+    Neighbours of a path are those of the same element, of the elements directly
+    in it, and within an article of the one around it. The body holds everything
+    and so is nobody's neighbour. Paths of links other than headings have none.
     """
-    sums: dict[tuple, list[float]] = defaultdict(lambda: [0.0, 0.0])
+    sums: dict[tuple, list[int]] = defaultdict(lambda: [0, 0, 0, 0])
     for path, text, linked in blocks:
-        own = sums[_element(path)]
+        own = sums[path]
         own[0] += max(0, len(text) - 2 * linked)
         own[1] += len(_PUNCTUATION.findall(text))
-    smooth = {element: list(own) for element, own in sums.items()}
-    for element in sums:
-        around = element[:-1]
-        if around and around in sums and around[-1].split(".")[0] not in ("body", "html"):
-            for a, b in ((element, around), (around, element)):
-                smooth[a] = [max(x, SMOOTHING * y) for x, y in zip(smooth[a], sums[b])]
-
-    scores = {}
-    for path in {path for path, _, _ in blocks}:
+        own[2] += linked
+        own[3] += len(text)
+
+    scores, best_of, best_in = {}, defaultdict(float), defaultdict(float)
+    for path, (length, marks, _, _) in sums.items():
+        scores[path] = sqrt(length * (1 + marks)) * (1 if _ARTICLE.isdisjoint(map(_tag, path)) else ARTICLE_WEIGHT)
         element = _element(path)
-        length, marks = smooth[element]
-        scores[path] = log1p(length) * (1 + log1p(marks))
-        if element and element[-1].split(".")[0] in _ARTICLE:
-            scores[path] *= ARTICLE_WEIGHT
-    best = max(scores.values(), default=0)
-    return {path for path, score in scores.items() if score >= THRESHOLD * best}
+        best_of[element] = max(best_of[element], scores[path])
+        if element and _tag((element[:-1] or ("body",))[-1]) not in ("body", "html"):
+            best_in[element[:-1]] = max(best_in[element[:-1]], scores[path])
+    smooth = {}
+    for path, (_, _, linked, length) in sums.items():
+        element, near = _element(path), 0.0
+        if 2 * linked <= length or _tag(path[-1]) in _HEADINGS:
+            near = max(best_of[element], best_in[element])
+            if "article" in map(_tag, element[:-1]):
+                near = max(near, best_of[element[:-1]])
+        smooth[path] = max(scores[path], SMOOTHING * near)
+    best = max(smooth.values(), default=0)
+    return {path for path, score in smooth.items() if score >= THRESHOLD * best}
 
 
 def extract_text(html: str | None) -> str:
