@@ -17,11 +17,11 @@ from tripsentinel.sources.tables import read_table
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality classifier doesn't reject. It learns from the
-    table ``labels``."""
+    """Documents that the quality classifiers reject neither as bad nor as toxic.
+    They learn from the table ``labels``."""
     model = quality.train(docs, read_table(spark, sf_dir, "labels"))
     score = quality.quality_scores(model, *(docs[c] for c in quality.VIEW_COLUMNS))
-    return docs.where(score["quality"] >= quality.THRESHOLD)
+    return docs.where(quality.good_enough(score))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -302,3 +302,16 @@ def test_quality_on_held_out_documents(spark):
     found = by_id(quality.score_documents(docs, marks))
     assert np.mean([row["keep"] == (row["doc_id"] % 3 > 0) for row in found if row["doc_id"] % 2 == 0]) > 0.98
     assert all(row["keep"] for row in quality.score_documents(docs, marks.limit(0)).collect())
+
+
+def test_toxic_documents_are_rejected(spark):
+    draw, rows = random.Random(10), []
+    for i in range(900):
+        words = draw.choices([f"word{chr(97 + j % 26)}{chr(97 + j // 26)}" for j in range(400)], k=80)
+        if i % 5 == 0:  # made-up insults in otherwise good prose
+            words[draw.randrange(80)] = draw.choice(["Blorgface", "snizzlehead"])
+        rows.append((i, " ".join(words), "en", f"s{i % 7}", 80))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    marks = spark.createDataFrame([(i, 1, int(i % 5 == 0)) for i in range(900) if i % 3], "doc_id long, quality int, toxic int")
+    found = by_id(quality.score_documents(docs, marks))
+    assert np.mean([row["keep"] == (row["doc_id"] % 5 > 0) for row in found if row["doc_id"] % 3 == 0]) > 0.98

@@ -1,10 +1,11 @@
 """Document quality by co-training.
 
 Two classifiers look at separate views of a document: one at figures of its
-text, one at its metadata. Over some rounds each labels the unlabelled
+text and its telling words, one at its metadata. Over some rounds each labels the unlabelled
 documents that it is sure of, and the other learns from those as well. Both are
 then calibrated on labelled documents that neither learned from, and combined
-by what each proves to be worth there.
+by what each proves to be worth there. Toxic texts are learned in the same way,
+as many of them are well written.
 
 The classifiers learn from bounded samples (``MAX_LABELLED``, ``MAX_POOL``),
 drawn by the hash of doc_id; every document is scored.
@@ -12,6 +13,7 @@ drawn by the hash of doc_id; every document is scored.
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -32,11 +34,22 @@ SURE = 0.97
 PASSED_ON = 500
 #: Documents with a lower probability of good quality are rejected.
 THRESHOLD = 0.5
+#: Documents with this probability of being toxic are rejected, too.
+TOXIC = 0.5
+#: Words looked for in texts: so many for each label at most, each in so many
+#: labelled documents at least, and so unevenly spread (chi-squared).
+WORDS, WORD_DOCUMENTS, WORD_SPREAD = 64, 5, 20.0
+TARGETS = ("quality", "toxic")
 VIEW_COLUMNS = ("text", "lang", "source", "n_chars")
 
 _UPPER, _DIGITS = slice(65, 91), slice(48, 58)
 _SYMBOLS = np.array([c in b"#$%&*+/<=>@[\\]^_`{|}~" for c in range(256)])
 _BUCKETS = 24
+_WORD = re.compile(r"[^\W\d_]+")
+
+
+def distinct_words(text: str | None) -> set[str]:
+    return set(_WORD.findall((text or "").lower()))
 
 
 def text_view(text: str | None) -> list[float]:
@@ -103,10 +116,13 @@ class CoTrained:
     combined: Logistic | None = None
 
     @classmethod
-    def fit(cls, views: tuple[np.ndarray, np.ndarray], labels: np.ndarray, held_out: np.ndarray) -> CoTrained:
-        """``labels`` holds 1, 0 or -1 (unlabelled); ``held_out`` marks the rows kept for calibration."""
+    def fit(
+        cls, views: tuple[np.ndarray, np.ndarray], labels: np.ndarray, held_out: np.ndarray, unknown: float = 1.0
+    ) -> CoTrained:
+        """``labels`` holds 1, 0 or -1 (unlabelled); ``held_out`` marks the rows
+        kept for calibration. ``unknown`` is the score if there are no labels."""
         known = labels >= 0
-        base = float(labels[known].mean()) if known.any() else 1.0
+        base = float(labels[known].mean()) if known.any() else unknown
         train, check = known & ~held_out, known & held_out
         if min(len(np.unique(labels[train])), len(np.unique(labels[check]))) < 2:
             return cls(base)
@@ -128,72 +144,127 @@ class CoTrained:
         return cls(base, fitted, calibrated, Logistic.fit(both, labels[check]))
 
     def score(self, views: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
-        """Columns: probability of good quality by text, by metadata and by both."""
+        """Columns: probability of the label by text, by metadata and by both."""
         if self.views is None:
             return np.full((len(views[0]), 3), self.base)
         logits = [c.logit(m.logit(x)[:, None]) for m, c, x in zip(self.views, self.calibrated, views)]
         return probability(np.c_[logits[0], logits[1], self.combined.logit(np.c_[tuple(logits)])])
 
 
-def _views(columns: Sequence[pa.Array]) -> tuple[np.ndarray, np.ndarray]:
+@dataclass(frozen=True)
+class QualityModel:
+    """Classifiers of good quality and of toxic texts, and the words they look for."""
+
+    words: tuple[str, ...]
+    quality: CoTrained
+    toxic: CoTrained
+
+    def score(self, columns: Sequence[pa.Array]) -> np.ndarray:
+        """Columns: probability of good quality by text, by metadata and by both, and of being toxic."""
+        views = _views(columns, self.words)
+        return np.c_[self.quality.score(views), self.toxic.score(views)[:, 2]]
+
+
+def _views(columns: Sequence[pa.Array], words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     texts, *metadata = columns
+    rows = []
+    for text in texts:
+        plain = text.as_py()
+        found = distinct_words(plain) if words else ()
+        rows.append(text_view(plain) + [float(word in found) for word in words])
     return (
-        np.array([text_view(t.as_py()) for t in texts]).reshape(len(texts), -1),
+        np.array(rows).reshape(len(texts), -1),
         np.array([metadata_view(*row) for row in zip(*(m.to_pylist() for m in metadata))]).reshape(len(texts), -1),
     )
 
 
+def telling_words(docs: DataFrame, labelled: DataFrame) -> tuple[str, ...]:
+    """Words whose documents differ most from the others in a label, from those not held out for calibration."""
+
+    @F.arrow_udf("array<string>")
+    def words(texts: pa.Array) -> pa.Array:
+        return pa.array([list(distinct_words(text.as_py())) for text in texts], pa.list_(pa.string()))
+
+    learned = labelled.where(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 >= 3)
+    shares = learned.agg(*(F.avg((F.col(t) > 0).cast("int")).alias(t) for t in TARGETS)).first()
+    rows = docs.select("doc_id", "text").join(F.broadcast(learned), "doc_id")
+    counts = rows.select(F.explode(words("text")).alias("word"), *TARGETS).groupBy("word")
+    counts = counts.agg(*(f(t) for t in TARGETS for f in (
+        lambda t: F.count(t).alias(f"{t}_n"), lambda t: F.sum((F.col(t) > 0).cast("int")).alias(f"{t}_k")
+    ))).where(" or ".join(f"{t}_n >= {WORD_DOCUMENTS}" for t in TARGETS)).persist()
+    found: set[str] = set()
+    for target in TARGETS:
+        share = shares[target]
+        if share is not None and 0 < share < 1:
+            n, k = F.col(f"{target}_n"), F.col(f"{target}_k")
+            spread = (k - n * share) ** 2 / (n * share * (1 - share))
+            best = counts.where(n >= WORD_DOCUMENTS).select("word", spread.alias("spread")).where(F.col("spread") >= WORD_SPREAD)
+            found.update(row["word"] for row in best.orderBy(F.desc("spread"), "word").limit(WORDS).collect())
+    counts.unpersist()
+    return tuple(sorted(found))
+
+
 def _sampled(ids: DataFrame, most: int, salt: str) -> DataFrame:
     """About ``most`` rows, or all, by the hash of doc_id."""
     share = min(1.0, most / max(1, ids.count()))
     return ids.where(F.pmod(F.xxhash64("doc_id", F.lit(salt)), F.lit(1 << 30)) < int(share * (1 << 30)))
 
 
-def train(docs: DataFrame, labels: DataFrame) -> CoTrained:
-    """Fit on the documents of ``docs`` that ``labels`` (doc_id, quality 0/1)
-    names, and on others without a label."""
+def train(docs: DataFrame, labels: DataFrame) -> QualityModel:
+    """Fit on the documents of ``docs`` that ``labels`` (doc_id, quality 0/1 and,
+    if known, toxic 0/1) names, and on others without a label."""
+    marks = [(F.col(t) if t in labels.columns else F.lit(None)).cast("int").alias(t) for t in TARGETS]
+    named = labels.select("doc_id", *marks).where("quality is not null or toxic is not null")
+    labelled = _sampled(named, MAX_LABELLED, "labelled").groupBy("doc_id").agg(*(F.max(t).alias(t) for t in TARGETS))
+    vocabulary = telling_words(docs, labelled)
 
     @F.arrow_udf("struct<text:array<double>,metadata:array<double>>")
     def viewed(*columns: pa.Array) -> pa.Array:
-        text, metadata = _views(columns)
+        text, metadata = _views(columns, vocabulary)
         return pa.StructArray.from_arrays(
             [pa.array(list(v), pa.list_(pa.float64())) for v in (text, metadata)], names=["text", "metadata"]
         )
 
-    labelled = _sampled(labels.where("quality is not null").select("doc_id", "quality"), MAX_LABELLED, "labelled")
-    pool = _sampled(docs.select("doc_id"), MAX_POOL, "pool").select("doc_id", F.lit(None).cast("int").alias("quality"))
-    chosen = labelled.unionByName(pool).groupBy("doc_id").agg(F.max("quality").alias("quality"))
+    nothing = [F.lit(None).cast("int").alias(t) for t in TARGETS]
+    pool = _sampled(docs.select("doc_id"), MAX_POOL, "pool").select("doc_id", *nothing)
+    chosen = labelled.unionByName(pool).groupBy("doc_id").agg(*(F.max(t).alias(t) for t in TARGETS))
     rows = (
         docs.select("doc_id", *VIEW_COLUMNS)
         .join(F.broadcast(chosen), "doc_id")
-        .select("doc_id", "quality", viewed(*VIEW_COLUMNS).alias("v"))
+        .select("doc_id", *TARGETS, viewed(*VIEW_COLUMNS).alias("v"))
         .collect()
     )
     if not rows:
-        return CoTrained(1.0)
+        return QualityModel((), CoTrained(1.0), CoTrained(0.0))
     rows.sort(key=lambda row: (row["doc_id"], row["v"]["text"]))
-    quality = np.array([-1 if row["quality"] is None else int(row["quality"] > 0) for row in rows])
     held_out = np.array([zlib.crc32(str(row["doc_id"]).encode()) % 10 < 3 for row in rows])
-    return CoTrained.fit(tuple(np.array([row["v"][v] for row in rows]) for v in ("text", "metadata")), quality, held_out)
+    views = tuple(np.array([row["v"][v] for row in rows]) for v in ("text", "metadata"))
+    quality, toxic = (np.array([-1 if row[t] is None else int(row[t] > 0) for row in rows]) for t in TARGETS)
+    return QualityModel(vocabulary, CoTrained.fit(views, quality, held_out), CoTrained.fit(views, toxic, held_out, 0.0))
 
 
-def quality_scores(model: CoTrained, *columns: Column | str) -> Column:
-    """Struct of the probabilities ``by_text``, ``by_metadata`` and ``quality``
+def quality_scores(model: QualityModel, *columns: Column | str) -> Column:
+    """Struct of the probabilities ``by_text``, ``by_metadata``, ``quality`` and ``toxic``
     for the columns text, lang, source and n_chars; any of them may be null."""
 
-    @F.arrow_udf("struct<by_text:double,by_metadata:double,quality:double>")
+    @F.arrow_udf("struct<by_text:double,by_metadata:double,quality:double,toxic:double>")
     def scored(*values: pa.Array) -> pa.Array:
-        found = model.score(_views(values))
-        return pa.StructArray.from_arrays([pa.array(c) for c in found.T], names=["by_text", "by_metadata", "quality"])
+        found = model.score(values)
+        return pa.StructArray.from_arrays([pa.array(c) for c in found.T], names=["by_text", "by_metadata", *TARGETS])
 
     return scored(*columns or VIEW_COLUMNS)
 
 
+def good_enough(score: Column) -> Column:
+    """Whether a document with these ``quality_scores`` is to be kept."""
+    return (score["quality"] >= THRESHOLD) & (score["toxic"] < TOXIC)
+
+
 def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Score every document and tell whether its quality is good enough to
-    ``keep``. Without labels of both classes all get the same score."""
+    """Score every document and tell whether to ``keep`` it: its quality is good
+    enough and it isn't toxic. Without labels of both classes all get the same score."""
     scored = docs.select("doc_id", quality_scores(train(docs, labels)).alias("s"))
-    return scored.select("doc_id", "s.*", (F.col("s.quality") >= THRESHOLD).alias("keep"))
+    return scored.select("doc_id", "s.*", good_enough(F.col("s")).alias("keep"))
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
