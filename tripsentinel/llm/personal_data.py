@@ -75,6 +75,11 @@ def _anchors() -> ahocorasick.Automaton:
 _ANCHORS = _anchors()
 
 
+def _at_most_255(number: str) -> bool:
+    digits = number.lstrip("0") or "0"
+    return len(digits) <= 3 and int(digits) <= 255
+
+
 def passes_luhn(digits: str) -> bool:
     """The check sum of payment card numbers."""
     doubled = [int(d) * 2 for d in digits[-2::-2]]
@@ -123,7 +128,7 @@ def find_spans(text: str | None) -> list[tuple[str, int, int]]:
         if anchor == "digit":
             if at >= done["ip"]:
                 if m := _IP.match(text, at):
-                    take("ip", at, m.end(), all(len(x.lstrip("0")) <= 3 and int(x) <= 255 for x in m.groups()))
+                    take("ip", at, m.end(), all(_at_most_255(x) for x in m.groups()))
                 else:  # nor can it begin at a later digit of this run
                     done["ip"] = _DIGITS.match(text, at).end()
             if at >= done["card"] and (m := _CARD.match(text, at)):
