@@ -93,8 +93,7 @@ def test_knn_with_a_hot_group_of_identical_points(spark):
     # A third of the points share one location; the answer must stay exact.
     pdf = random_points(21, 600, 0)
     pdf.loc[:199, ["a", "b", "c"]] = [1.0, 10.0, 50.0]
-    got = knn_join(spark.createDataFrame(pdf), ["a", "b", "c"], 5, leaf_size=64, queries_per_task=40,
-                   own_leaf_limit=100).toPandas()
+    got = knn_join(spark.createDataFrame(pdf), ["a", "b", "c"], 5, leaf_size=64, queries_per_task=40).toPandas()
     want = brute_knn(pdf, ["a", "b", "c"], 5)
     got = got.sort_values(["id", "rank"]).reset_index(drop=True)
     want = want.sort_values(["id", "rank"]).reset_index(drop=True)
@@ -118,3 +117,16 @@ def test_knn_with_a_hot_group_inside_mixed_leaves(spark):
     want = want.sort_values(["id", "rank"]).reset_index(drop=True)
     assert (got["neighbour_id"].to_numpy() == want["neighbour_id"].to_numpy()).all()
     assert np.allclose(got["distance"], want["distance"])
+
+
+def test_knn_in_many_slices_of_few_points(spark):
+    # Far-off points need most leaves, which then reach them in slices.
+    pdf = random_points(31, 500, 60)
+    df = spark.createDataFrame(pdf)
+    args = dict(leaf_size=16, queries_per_task=20, points_per_task=30)
+    plan = plan_neighbours(df, ["a", "b", "c"], 7, **args)
+    sizes = plan.placed.withColumnRenamed("__leaf", "__src").join(plan.pairs, ["__src", "__part"])
+    assert plan.sliced and sizes.groupBy("__leaf", "__chunk", "__slice").count().agg({"count": "max"}).first()[0] <= 60
+    got = knn_join(df, ["a", "b", "c"], 7, **args).toPandas().sort_values(["id", "rank"]).reset_index(drop=True)
+    want = brute_knn(pdf, ["a", "b", "c"], 7).sort_values(["id", "rank"]).reset_index(drop=True)
+    assert (got["neighbour_id"] == want["neighbour_id"]).all() and np.allclose(got["distance"], want["distance"])

@@ -8,27 +8,36 @@ at least k + 1 points bounds q's k-th neighbour distance (ub). Only leaves
 whose box comes within ub of q can hold a neighbour, so q is compared with
 those leaves alone -- the result is exact, not approximate.
 
-Execution: queries are grouped by (home leaf, chunk) -- chunks split crowded
-leaves so no task receives more than a bounded number of queries -- and each
-group is co-grouped with the points of the union of its queries' candidate
-leaves. A pandas task computes the distances block by block and emits only
-the k nearest per query, ordered by (distance, neighbour id).
+Execution: queries are grouped by home leaf, crowded leaves in chunks of a
+bounded number of queries. The points of a group's candidate leaves are dealt
+over slices of a bounded number of points, large leaves over several. So no task
+gets more than ``POINTS_PER_TASK`` * 2 points and ``queries_per_task`` queries,
+whatever the table's size. Most groups have one slice, and their task emits the
+result; far-off queries, whose k nearest may lie anywhere, have many, whose short
+lists of nearest points are merged afterwards.
+
+The points in their leaves can be kept as a ``NeighbourIndex`` and searched for
+the neighbours of other points later.
 """
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripsentinel.session import cut_lineage
 
 KNN_SCHEMA = "id string, rank int, neighbour_id string, distance double"
+POINTS_PER_TASK = 32_768
+# Leaves searched together: their common box is tested first.
+LEAVES_PER_CELL = 64
 
 
 @dataclass
@@ -106,41 +115,50 @@ def _box_bound(maxd2: np.ndarray, counts: np.ndarray, need: int, head: int = 16)
     return out
 
 
+def _gaps(x: np.ndarray, lo: np.ndarray, hi: np.ndarray) -> np.ndarray:
+    """Squared distance of every row of ``x`` to the nearest point of every box."""
+    total = np.zeros((len(x), len(lo)))
+    for d in range(x.shape[1]):
+        gap = np.maximum(lo[None, :, d] - x[:, d, None], x[:, d, None] - hi[None, :, d])
+        np.maximum(gap, 0.0, out=gap)
+        total += gap * gap
+    return total
+
+
 def _candidate_leaves(
     x: np.ndarray, lo: np.ndarray, hi: np.ndarray, counts: np.ndarray, need: int, own: np.ndarray | None = None
 ) -> list:
     """Leaves whose box may hold one of the ``need - 1`` nearest other points.
 
-    The radius bound is ``own`` (each query's exact k-th distance inside its
-    own leaf) where known. Otherwise it is the box bound: the radius at which
+    The radius bound is ``own`` (each query's exact k-th distance among some of
+    the points) where known. Otherwise it is the box bound: the radius at which
     the leaves lying wholly within it hold ``need`` points, which costs more
     and so is computed only for those queries.
     """
     own = np.full(len(x), np.inf) if own is None else own
-    ub2_all = np.where(np.isfinite(own), own * own, np.inf)
-    unknown = np.nonzero(~np.isfinite(ub2_all))[0]
-    for start in range(0, len(unknown), 1024):
-        rows = unknown[start : start + 1024]
+    ub2 = np.where(np.isfinite(own), own * own, np.inf)
+    unknown = np.nonzero(~np.isfinite(ub2))[0]
+    block = max(1, min(1024, 4_000_000 // len(lo)))
+    for start in range(0, len(unknown), block):
+        rows = unknown[start : start + block]
         q = x[rows, None, :]
         far = np.maximum(np.abs(q - lo[None]), np.abs(q - hi[None]))
-        maxd2 = (far * far).sum(axis=2)
-        ub2_all[rows] = _box_bound(maxd2, counts, need)
-    out = []
-    # Small query chunks, one dimension at a time, keep the (chunk, leaves)
-    # arrays in cache.
+        ub2[rows] = _box_bound((far * far).sum(axis=2), counts, need)
+    # Widen by a relative 1e-9 so rounding never drops a leaf at the bound.
+    ub2 = ub2 * (1 + 1e-9) + 1e-12
+    # Consecutive leaves lie side by side, so most cells are ruled out whole.
+    first = np.arange(0, len(lo), LEAVES_PER_CELL)
+    cell_lo, cell_hi = np.minimum.reduceat(lo, first), np.maximum.reduceat(hi, first)
+    out: list = [None] * len(x)
+    near_to_far = np.lexsort(x.T)
     for start in range(0, len(x), 128):
-        q = x[start : start + 128]
-        mind2 = np.zeros((len(q), len(lo)))
-        for d in range(x.shape[1]):
-            gap = np.maximum(lo[None, :, d] - q[:, d, None], q[:, d, None] - hi[None, :, d])
-            np.maximum(gap, 0.0, out=gap)
-            mind2 += gap * gap
-        ub2 = ub2_all[start : start + 128]
-        # Widen by a relative 1e-9 so rounding never drops a leaf at the bound.
-        ok = mind2 <= ub2[:, None] * (1 + 1e-9) + 1e-12
-        rows, cols = np.nonzero(ok)
-        out.extend(np.split(cols.astype(np.int32), np.searchsorted(rows, np.arange(1, len(q)))))
-    return [c.tolist() for c in out]
+        rows = near_to_far[start : start + 128]
+        cells = np.nonzero((_gaps(x[rows], cell_lo, cell_hi) <= ub2[rows, None]).any(axis=0))[0]
+        leaves = (first[cells, None] + np.arange(LEAVES_PER_CELL)).ravel()
+        leaves = leaves[leaves < len(lo)]
+        for row, near in zip(rows, _gaps(x[rows], lo[leaves], hi[leaves]) <= ub2[rows, None]):
+            out[row] = leaves[near].tolist()
+    return out
 
 
 def _block_size(m: int) -> int:
@@ -202,7 +220,8 @@ def _reduce(mode: str, qid, qx, pid, px, attr, kk: int, q_cands=None, p_src=None
     mode 'knn' -> (id, rank, neighbour_id, distance) rows;
     'kdist'   -> (id, value) with the distance to the k-th neighbour;
     'lrd'     -> (id, value) = 1 / (mean max(attr_o, d(q, o)) + 1e-10), attr = k-distance;
-    'mean'    -> (id, value) = mean attr_o over the neighbours.
+    'mean'    -> (id, value) = mean attr_o over the neighbours;
+    'near'    -> (id, neighbour_id, distance2, attr) for up to kk neighbours.
     ``q_cands`` (candidate leaves per query) and ``p_src`` (leaf per point)
     restrict each query block to the points it can reach.
     """
@@ -213,8 +232,24 @@ def _reduce(mode: str, qid, qx, pid, px, attr, kk: int, q_cands=None, p_src=None
     rows = []
     for qi, pi in _blocks(len(qid), len(pid), q_cands, p_src):
         qb_id = qid[qi]
-        cols, dist2 = _nearest(qb_id, qx[qi], pid[pi], px[pi], kk)
+        found = min(kk, len(pi))
+        if not found:
+            continue
+        cols, dist2 = _nearest(qb_id, qx[qi], pid[pi], px[pi], found)
         cols = pi[cols]
+        if mode == "near":
+            others = np.isfinite(dist2)
+            rows.append(
+                pd.DataFrame(
+                    {
+                        "id": np.repeat(qb_id, found)[others.ravel()],
+                        "neighbour_id": pid[cols[others]],
+                        "distance2": dist2[others],
+                        "attr": attr[cols[others]],
+                    }
+                )
+            )
+            continue
         dist = np.sqrt(dist2)
         if mode == "kdist":
             rows.append(pd.DataFrame({"id": qb_id, "value": dist[:, -1]}))
@@ -236,6 +271,8 @@ def _reduce(mode: str, qid, qx, pid, px, attr, kk: int, q_cands=None, p_src=None
             )
     if rows:
         return pd.concat(rows, ignore_index=True)
+    if mode == "near":
+        return pd.DataFrame({"id": [], "neighbour_id": [], "distance2": [], "attr": []})
     if mode == "knn":
         return pd.DataFrame({"id": pd.Series([], dtype=object), "rank": pd.Series([], dtype=np.int32),
                              "neighbour_id": pd.Series([], dtype=object), "distance": pd.Series([], dtype=float)})
@@ -243,149 +280,192 @@ def _reduce(mode: str, qid, qx, pid, px, attr, kk: int, q_cands=None, p_src=None
 
 
 @dataclass
-class NeighbourPlan:
-    """Placement of the points for repeated exact neighbour passes.
-
-    ``placed`` holds the points offered as neighbours, with their leaf (all
-    points, except that in single-point and oversized leaves each group of
-    identical points offers only the few with the smallest ids);
-    ``queries`` every point with
-    its (leaf, chunk) group; ``pairs`` lists, per group, the leaves whose
-    points can be neighbours of its queries. All three are materialised in
-    the checkpoint folder, so passes reuse them.
+class NeighbourIndex:
+    """Points in the leaves of a k-d tree, to be searched for neighbours.
+
+    ``placed`` holds the points with their ``__leaf`` and ``__part`` of it. Of
+    identical points in a leaf only the few with the smallest ids are kept:
+    they are equally far from every query, so no other can be among k nearest.
+    ``leaves`` has one row per leaf: its number of points, of parts, of points
+    in each part and its bounding box.
     """
 
     placed: DataFrame
-    queries: DataFrame
-    pairs: DataFrame
+    tree: KdTree
+    leaves: pd.DataFrame
     dims: list
     k: int
 
+    def _boxes(self) -> tuple[np.ndarray, np.ndarray]:
+        sides = range(len(self.dims))
+        return self.leaves[[f"lo{i}" for i in sides]].to_numpy(float), self.leaves[[f"hi{i}" for i in sides]].to_numpy(float)
+
+    def leaf_of(self, points: DataFrame) -> DataFrame:
+        """``points`` with the leaf each would be in."""
+        return _with_leaf(points, self.tree, self.dims)
+
+    def save(self, path: str) -> None:
+        """Write the index below ``path``; ``load_index`` reads it again."""
+        spark = self.placed.sparkSession
+        self.placed.write.parquet(f"{path}/points")
+        spark.createDataFrame(self.leaves).write.parquet(f"{path}/leaves")
+        tree = [(self.tree.depth, self.tree.dims.tolist(), self.tree.thresholds.tolist(), list(self.dims), self.k)]
+        schema = "depth int, dims array<int>, thresholds array<double>, names array<string>, k int"
+        spark.createDataFrame(tree, schema).write.parquet(f"{path}/tree")
+
+
+def load_index(spark: SparkSession, path: str) -> NeighbourIndex:
+    """The index written by ``NeighbourIndex.save``."""
+    tree = spark.read.parquet(f"{path}/tree").first()
+    return NeighbourIndex(
+        spark.read.parquet(f"{path}/points"),
+        KdTree(tree["depth"], np.array(tree["dims"]), np.array(tree["thresholds"])),
+        spark.read.parquet(f"{path}/leaves").toPandas().sort_values("__leaf", ignore_index=True),
+        tree["names"],
+        tree["k"],
+    )
 
-def plan_neighbours(
+
+@dataclass
+class NeighbourPlan:
+    """Queries and the points that each group of them has to see.
+
+    ``queries`` are in groups (__leaf, __chunk) with their candidate leaves;
+    ``pairs`` lists per group the parts of leaves that hold these, and the slice
+    each is in. Both are written to the checkpoint folder, so passes reuse them.
+    """
+
+    index: NeighbourIndex
+    queries: DataFrame
+    pairs: DataFrame
+
+    @property
+    def placed(self) -> DataFrame:
+        return self.index.placed
+
+    @cached_property
+    def sliced(self) -> bool:
+        """Whether any group has more than one slice."""
+        return not self.pairs.where("__slices > 1").isEmpty()
+
+
+def _with_leaf(points: DataFrame, tree: KdTree, dims: list[str]) -> DataFrame:
+    @F.pandas_udf(T.IntegerType())
+    def leaf(*cols: pd.Series) -> pd.Series:
+        return pd.Series(tree.leaf_of(np.column_stack([c.to_numpy(dtype=np.float64) for c in cols])).astype(np.int32))
+
+    return points.withColumn("__leaf", leaf(*[F.col(d) for d in dims]))
+
+
+def _as_points(points: DataFrame, dims: list[str]) -> DataFrame:
+    return points.select(F.col("id").cast("string").alias("id"), *[F.col(d).cast("double").alias(d) for d in dims])
+
+
+def build_index(
     points: DataFrame,
     dims: list[str],
     k: int,
     n_points: int | None = None,
     leaf_size: int | None = None,
-    max_leaves: int = 4096,
-    queries_per_task: int = 4096,
+    max_leaves: int = 65_536,
     sample_size: int = 100_000,
-    own_leaf_limit: int = 20_000,
+    points_per_task: int = POINTS_PER_TASK,
     seed: int = 17,
-) -> NeighbourPlan | None:
-    """Build the leaf placement for k = min(k, n - 1); None when n < 2."""
-    pts = points.select(F.col("id").cast("string").alias("id"), *[F.col(d).cast("double").alias(d) for d in dims])
+) -> tuple[NeighbourIndex, DataFrame] | None:
+    """An index for k = min(k, n - 1) neighbours, and all points with their
+    leaf; None when n < 2.
+
+    The driver holds one row for each leaf. Beyond ``max_leaves`` leaves grow
+    with the table, which costs comparisons but no task gets more points.
+    """
     # Several passes read the points; materialise them once in the shared
     # checkpoint folder instead of recomputing their lineage each time.
-    pts = cut_lineage(pts)
+    pts = cut_lineage(_as_points(points, dims))
     n = pts.count() if n_points is None else n_points
     kk = min(k, n - 1)
-    spark = pts.sparkSession
     if kk < 1:
         return None
     # Leaves end up between half and all of leaf_size points; 2.5k keeps
-    # every leaf above k + 1 points so the own-leaf bound applies.
+    # every leaf above k + 1 points so the bound from the own leaf applies.
     leaf_size = leaf_size or max(int(2.5 * kk), 256)
     depth = max(0, min(int(math.ceil(math.log2(max(n / leaf_size, 1)))), int(math.log2(max_leaves))))
-
-    frac = min(1.0, sample_size / max(n, 1))
+    frac = min(1.0, max(sample_size, 16 * 2**depth) / max(n, 1))
     sample = pts.sample(fraction=frac, seed=seed).select(*dims).toPandas().to_numpy(dtype=np.float64)
     tree = build_kd_tree(sample, depth)
-
-    @F.pandas_udf(T.IntegerType())
-    def leaf_udf(*cols: pd.Series) -> pd.Series:
-        x = np.column_stack([c.to_numpy(dtype=np.float64) for c in cols])
-        return pd.Series(tree.leaf_of(x).astype(np.int32))
-
-    placed = cut_lineage(pts.withColumn("__leaf", leaf_udf(*[F.col(d) for d in dims])))
-    stats = (
-        placed.groupBy("__leaf")
-        .agg(
-            F.count(F.lit(1)).alias("n"),
-            *[F.min(d).alias(f"lo{i}") for i, d in enumerate(dims)],
-            *[F.max(d).alias(f"hi{i}") for i, d in enumerate(dims)],
-        )
-        .toPandas()
-        .sort_values("__leaf")
-    )
-    leaf_ids = stats["__leaf"].to_numpy()
-    lo = stats[[f"lo{i}" for i in range(len(dims))]].to_numpy(dtype=np.float64)
-    hi = stats[[f"hi{i}" for i in range(len(dims))]].to_numpy(dtype=np.float64)
-    counts = stats["n"].to_numpy(dtype=np.int64)
-    chunks = np.maximum(1, np.ceil(counts / queries_per_task)).astype(np.int64)
-    # Identical points are equally far from every query, and ties go to the
-    # smaller id, so of a group of identical points only its kk + 1 smallest
-    # ids can ever be chosen (kk plus one in case the query is among them).
-    # Leaves whose box is a single point, and leaves far above the target
-    # size (which only repeated points produce), offer just those.
-    single = np.all(lo == hi, axis=1)
-    trim = single | (counts > 4 * leaf_size)
-    need = kk + 1
-
-    @F.pandas_udf(T.ArrayType(T.IntegerType()))
-    def candidates_udf(*cols: pd.Series) -> pd.Series:
-        x = np.column_stack([c.to_numpy(dtype=np.float64) for c in cols[:-1]])
-        cand = _candidate_leaves(x, lo, hi, counts, need, cols[-1].to_numpy(dtype=np.float64))
-        return pd.Series([leaf_ids[c].astype(np.int32).tolist() for c in cand])
-
-    def own_leaf_bound(pdf: pd.DataFrame) -> pd.DataFrame:
-        ids = pdf["id"].to_numpy(dtype=object)
-        if len(ids) <= kk or len(ids) > own_leaf_limit:
-            return pd.DataFrame({"id": ids, "value": np.full(len(ids), np.inf)})
-        x = pdf[dims].to_numpy(dtype=np.float64)
-        return _reduce("kdist", ids, x, ids, x, None, kk)
-
-    # One row per leaf (at most max_leaves rows), so broadcasting it is safe.
-    leaf_info = F.broadcast(
-        spark.createDataFrame(
-            pd.DataFrame(
-                {
-                    "__leaf": leaf_ids.astype(np.int32),
-                    "__nchunks": chunks.astype(np.int64),
-                    "__trim": trim,
-                    "__small": counts <= own_leaf_limit,
-                }
-            )
-        )
+    everything = cut_lineage(_with_leaf(pts, tree, dims))
+    # A limit per group of identical points, which Spark applies before the
+    # shuffle too, so a common point never reaches one task whole.
+    alike = Window.partitionBy("__leaf", *dims).orderBy("id")
+    offered = cut_lineage(
+        everything.withColumn("__n", F.row_number().over(alike)).where(F.col("__n") <= kk + 1).drop("__n")
     )
+    boxes = [f(d).alias(f"{name}{i}") for i, d in enumerate(dims) for name, f in (("lo", F.min), ("hi", F.max))]
+    leaves = everything.groupBy("__leaf").agg(F.count("*").alias("n"), *boxes).toPandas()
+    leaves = leaves.merge(offered.groupBy("__leaf").agg(F.count("*").alias("offered")).toPandas(), on="__leaf")
+    leaves["parts"] = -(-leaves.pop("offered").to_numpy() // points_per_task)
+    leaves = leaves.sort_values("__leaf", ignore_index=True)
+    parts = F.broadcast(pts.sparkSession.createDataFrame(leaves[["__leaf", "parts"]]))
+    placed = offered.join(parts, "__leaf").withColumn("__part", F.pmod(F.xxhash64("id"), "parts")).drop("parts")
+    return NeighbourIndex(placed, tree, leaves, list(dims), kk), everything
+
+
+def plan_queries(
+    index: NeighbourIndex,
+    queries: DataFrame,
+    own_points: bool = False,
+    queries_per_task: int = 4096,
+    points_per_task: int = POINTS_PER_TASK,
+) -> NeighbourPlan:
+    """Find what each of ``queries`` (id, dims, __leaf) has to be compared with.
 
-    # Exact k-th distance among the points of the own leaf: a valid and
-    # usually much tighter radius than the box bound. Leaves too large for
-    # one task never reach the grouping and keep the box bound.
-    small = placed.join(leaf_info.where("__small"), on="__leaf", how="left_semi")
-    bound = small.select("__leaf", "id", *dims).groupBy("__leaf").applyInPandas(
-        own_leaf_bound, "id string, value double"
-    )
-    placed_b = placed.join(bound.withColumnRenamed("value", "__own"), on="id", how="left").withColumn(
-        "__own", F.coalesce(F.col("__own"), F.lit(float("inf")))
-    )
-    leaf_chunks = leaf_info.select("__leaf", "__nchunks")
-    queries = placed_b.join(F.broadcast(leaf_chunks), on="__leaf", how="inner").withColumn(
-        "__chunk", F.pmod(F.xxhash64("id", F.lit(seed)), F.col("__nchunks")).cast("int")
-    )
-    queries = cut_lineage(
-        queries.withColumn("__cands", candidates_udf(*[F.col(d) for d in dims], F.col("__own"))).select(
-            "__leaf", "__chunk", "id", *dims, "__cands"
-        )
+    ``own_points`` says that the queries are the index's own points. Those that
+    share a group then give each other a first bound.
+    """
+    dims, kk, leaves = index.dims, index.k, index.leaves
+    (lo, hi), counts, leaf_ids = index._boxes(), leaves["n"].to_numpy(), leaves["__leaf"].to_numpy(dtype=np.int32)
+
+    def with_candidates(group: pd.DataFrame) -> pd.DataFrame:
+        ids, x = group["id"].to_numpy(dtype=object), group[dims].to_numpy(dtype=np.float64)
+        own = None
+        if own_points and len(ids) > kk:
+            same = (x == x[0]).all()
+            own = np.zeros(len(ids)) if same else _reduce("kdist", ids, x, ids, x, None, kk).set_index("id")["value"].reindex(ids).to_numpy()
+        found = _candidate_leaves(x, lo, hi, counts, kk + 1, own)
+        return group.assign(__cands=[leaf_ids[c].tolist() for c in found])
+
+    # One row for each leaf.
+    chunks = queries.groupBy("__leaf").agg(F.ceil(F.count("*") / queries_per_task).alias("__chunks"))
+    grouped = queries.join(F.broadcast(chunks), "__leaf").select(
+        "__leaf", F.pmod(F.xxhash64("id", F.lit(1)), "__chunks").cast("int").alias("__chunk"), "id", *dims
     )
-    pairs = cut_lineage(queries.select("__leaf", "__chunk", F.explode("__cands").alias("__src")).distinct())
-    # Points offered as neighbours: in trimmed leaves each group of identical
-    # points keeps its kk + 1 smallest ids (a per-group row limit that Spark
-    # applies map-side before the shuffle, so a hot group never reaches one
-    # task whole).
-    if not trim.any():
-        return NeighbourPlan(placed, queries, pairs, list(dims), kk)
-    marked = placed.join(leaf_info.select("__leaf", "__trim"), on="__leaf", how="inner")
-    by_id = Window.partitionBy("__leaf", *dims).orderBy("id")
-    trimmed = (
-        marked.where("__trim")
-        .withColumn("__rn", F.row_number().over(by_id))
-        .where(F.col("__rn") <= kk + 1)
-        .drop("__rn")
+    schema = f"__leaf int, __chunk int, id string, {', '.join(f'`{d}` double' for d in dims)}, __cands array<int>"
+    grouped = cut_lineage(grouped.groupBy("__leaf", "__chunk").applyInPandas(with_candidates, schema))
+
+    parts = leaves[["__leaf", "parts"]].rename(columns={"__leaf": "__src"}).assign(size=-(-leaves["n"] // leaves["parts"]))
+    parts = F.broadcast(queries.sparkSession.createDataFrame(parts))
+    by_group = Window.partitionBy("__leaf", "__chunk")
+    so_far = F.sum(F.least("size", F.lit(points_per_task))).over(by_group.orderBy("__src", "__part"))
+    pairs = (
+        grouped.select("__leaf", "__chunk", F.explode("__cands").alias("__src"))
+        .distinct()
+        .join(parts, "__src")
+        .withColumn("__part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        .withColumn("__slice", F.floor((so_far - 1) / points_per_task).cast("int"))
+        .withColumn("__slices", F.max("__slice").over(by_group) - F.min("__slice").over(by_group) + 1)
+        .drop("parts", "size")
     )
-    offered = cut_lineage(marked.where(~F.col("__trim")).unionByName(trimmed).drop("__trim"))
-    return NeighbourPlan(offered, queries, pairs, list(dims), kk)
+    return NeighbourPlan(index, grouped, cut_lineage(pairs))
+
+
+def plan_neighbours(
+    points: DataFrame, dims: list[str], k: int, queries_per_task: int = 4096, points_per_task: int = POINTS_PER_TASK, **index_args
+) -> NeighbourPlan | None:
+    """Plan the search for every point's neighbours among the others; None
+    when there are fewer than two points."""
+    found = build_index(points, dims, k, points_per_task=points_per_task, **index_args)
+    if found is None:
+        return None
+    return plan_queries(*found, own_points=True, queries_per_task=queries_per_task, points_per_task=points_per_task)
 
 
 def neighbour_pass(plan: NeighbourPlan, mode: str, attr: DataFrame | None = None) -> DataFrame:
@@ -394,45 +474,49 @@ def neighbour_pass(plan: NeighbourPlan, mode: str, attr: DataFrame | None = None
     ``mode`` as in ``_reduce``; ``attr`` is an (id, value) frame giving each
     point the attribute the 'lrd' and 'mean' modes read from neighbours.
     """
-    dims = plan.dims
-    data = plan.placed
+    dims, kk = plan.index.dims, plan.index.k
+    data = plan.placed.withColumnsRenamed({"__leaf": "__src"})
     if attr is not None:
         data = data.join(attr.select("id", F.col("value").alias("__attr")), on="id", how="inner")
     else:
         data = data.withColumn("__attr", F.lit(0.0))
-    pt, pr = data.alias("pt"), plan.pairs.alias("pr")
-    data_side = pt.join(pr, F.col("pt.__leaf") == F.col("pr.__src"), "inner").select(
-        F.col("pr.__leaf").alias("__leaf"),
-        F.col("pr.__chunk").alias("__chunk"),
-        F.col("pt.id").alias("id"),
-        *[F.col(f"pt.{d}").alias(d) for d in dims],
-        F.col("pt.__attr").alias("__attr"),
-        F.col("pr.__src").alias("__src"),
-    )
-    kk = plan.k
-    use_attr = mode in ("lrd", "mean")
-
-    def task(q: pd.DataFrame, p: pd.DataFrame) -> pd.DataFrame:
-        return _reduce(
-            mode,
-            q["id"].to_numpy(dtype=object),
-            q[dims].to_numpy(dtype=np.float64),
-            p["id"].to_numpy(dtype=object),
-            p[dims].to_numpy(dtype=np.float64),
-            p["__attr"].to_numpy(dtype=np.float64) if use_attr else None,
-            kk,
-            q_cands=list(q["__cands"]),
-            p_src=p["__src"].to_numpy(dtype=np.int64),
-        )
+    group = ["__leaf", "__chunk", "__slice"]
+
+    def run(pairs: DataFrame, task_mode: str, schema: str) -> DataFrame:
+        def task(q: pd.DataFrame, p: pd.DataFrame) -> pd.DataFrame:
+            return _reduce(
+                task_mode,
+                q["id"].to_numpy(dtype=object),
+                q[dims].to_numpy(dtype=np.float64),
+                p["id"].to_numpy(dtype=object),
+                p[dims].to_numpy(dtype=np.float64),
+                p["__attr"].to_numpy(dtype=np.float64),
+                kk,
+                q_cands=list(q["__cands"]),
+                p_src=p["__src"].to_numpy(dtype=np.int64),
+            )
+
+        points = data.join(pairs, ["__src", "__part"]).select(*group, "id", *dims, "__attr", "__src")
+        queries = plan.queries.join(pairs.select(*group).distinct(), ["__leaf", "__chunk"])
+        # Both sides come from the same pairs: new names keep their columns apart.
+        queries = queries.select(*[F.col(c).alias(c) for c in queries.columns])
+        return queries.groupBy(*group).cogroup(points.groupBy(*group)).applyInPandas(task, schema)
 
     schema = KNN_SCHEMA if mode == "knn" else "id string, value double"
-    qcols = ["__leaf", "__chunk", "id", *dims, "__cands"]
-    return (
-        plan.queries.select(*[F.col(c).alias(c) for c in qcols])
-        .groupBy("__leaf", "__chunk")
-        .cogroup(data_side.groupBy("__leaf", "__chunk"))
-        .applyInPandas(task, schema)
-    )
+    whole = run(plan.pairs.where("__slices = 1"), mode, schema)
+    if not plan.sliced:
+        return whole
+    near = run(plan.pairs.where("__slices > 1"), "near", "id string, neighbour_id string, distance2 double, attr double")
+    rank = F.row_number().over(Window.partitionBy("id").orderBy("distance2", "neighbour_id"))
+    near = near.withColumn("rank", rank).where(F.col("rank") <= kk).withColumn("distance", F.sqrt("distance2"))
+    if mode == "knn":
+        return whole.unionByName(near.select("id", "rank", "neighbour_id", "distance"))
+    value = {
+        "kdist": F.max("distance"),
+        "lrd": 1.0 / (F.avg(F.greatest("distance", "attr")) + F.lit(1e-10)),
+        "mean": F.avg("attr"),
+    }[mode]
+    return whole.unionByName(near.groupBy("id").agg(value.alias("value")))
 
 
 def knn_join(points: DataFrame, dims: list[str], k: int, **plan_args) -> DataFrame:
