@@ -35,6 +35,7 @@ from pyspark.sql import types as T
 from tripsentinel.session import cut_lineage
 
 KNN_SCHEMA = "id string, rank int, neighbour_id string, distance double"
+TREE_SCHEMA = "depth int, dims array<int>, thresholds array<double>, names array<string>, k int"
 POINTS_PER_TASK = 32_768
 # Leaves searched together: their common box is tested first.
 LEAVES_PER_CELL = 64
@@ -310,13 +311,14 @@ class NeighbourIndex:
         self.placed.write.parquet(f"{path}/points")
         spark.createDataFrame(self.leaves).write.parquet(f"{path}/leaves")
         tree = [(self.tree.depth, self.tree.dims.tolist(), self.tree.thresholds.tolist(), list(self.dims), self.k)]
-        schema = "depth int, dims array<int>, thresholds array<double>, names array<string>, k int"
-        spark.createDataFrame(tree, schema).write.parquet(f"{path}/tree")
+        spark.createDataFrame(tree, TREE_SCHEMA).write.parquet(f"{path}/tree")
 
 
-def load_index(spark: SparkSession, path: str) -> NeighbourIndex:
-    """The index written by ``NeighbourIndex.save``."""
+def load_index(spark: SparkSession, path: str) -> NeighbourIndex | None:
+    """The index written by ``NeighbourIndex.save``; None if its tree is empty."""
     tree = spark.read.parquet(f"{path}/tree").first()
+    if tree is None:
+        return None
     return NeighbourIndex(
         spark.read.parquet(f"{path}/points"),
         KdTree(tree["depth"], np.array(tree["dims"]), np.array(tree["thresholds"])),
@@ -468,15 +470,18 @@ def plan_neighbours(
     return plan_queries(*found, own_points=True, queries_per_task=queries_per_task, points_per_task=points_per_task)
 
 
-def neighbour_pass(plan: NeighbourPlan, mode: str, attr: DataFrame | None = None) -> DataFrame:
+def neighbour_pass(plan: NeighbourPlan, mode: str, attr: DataFrame | str | None = None) -> DataFrame:
     """Run one exact neighbour pass over a plan.
 
-    ``mode`` as in ``_reduce``; ``attr`` is an (id, value) frame giving each
-    point the attribute the 'lrd' and 'mean' modes read from neighbours.
+    ``mode`` as in ``_reduce``; ``attr`` gives each point the attribute the
+    'lrd' and 'mean' modes read from neighbours, as an (id, value) frame or the
+    name of a column that the index's points have.
     """
     dims, kk = plan.index.dims, plan.index.k
     data = plan.placed.withColumnsRenamed({"__leaf": "__src"})
-    if attr is not None:
+    if isinstance(attr, str):
+        data = data.withColumn("__attr", F.col(attr))
+    elif attr is not None:
         data = data.join(attr.select("id", F.col("value").alias("__attr")), on="id", how="inner")
     else:
         data = data.withColumn("__attr", F.lit(0.0))
