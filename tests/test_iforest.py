@@ -3,6 +3,7 @@ import pandas as pd
 import pytest
 
 from tripsentinel.operators.iforest import (
+    _candidates,
     average_path_length,
     grow_tree,
     isolation_forest_labels,
@@ -50,3 +51,21 @@ def test_forest_is_deterministic_across_partitionings(spark):
     b = isolation_forest_scores(spark.createDataFrame(pdf).repartition(7), "hour", ["value"], group="metric",
                                 n_trees=64, tree_blocks=4, chunk_size=50).toPandas().sort_values("hour")
     assert np.allclose(a["score"].to_numpy(), b["score"].to_numpy())
+
+
+def test_every_row_can_enter_a_tree():
+    keys = np.random.default_rng(1).integers(0, 2**63, 20_000).astype(np.uint64)
+    row, tree, drawn = _candidates(keys, np.full(len(keys), float(len(keys))), 200, 100, 0)
+    per_tree = np.bincount(tree, minlength=200)
+    assert per_tree.min() >= 100 and per_tree.max() < 400
+    # The smallest hashes of a tree are uniform over the rows, and trees differ.
+    chosen = [frozenset(row[tree == t][np.argsort(drawn[tree == t])[:100]]) for t in range(200)]
+    assert len(set(chosen)) == 200 and len(frozenset.union(*chosen)) > 0.6 * 20_000
+    few = _candidates(keys[:50], np.full(50, 50.0), 10, 100, 0)
+    assert len(few[0]) == 500
+
+
+def test_a_single_row_scores_one_half(spark):
+    df = spark.createDataFrame([("one", 1, 5.0), ("two", 1, 5.0), ("two", 2, 5.0)], "g string, k long, v double")
+    got = {(r["g"], r["k"]): r["score"] for r in isolation_forest_scores(df, "k", ["v"], group="g", n_trees=20).collect()}
+    assert got[("one", 1)] == -0.5 and got[("two", 1)] == got[("two", 2)]

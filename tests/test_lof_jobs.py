@@ -10,7 +10,7 @@ def test_lof_scores_match_sql(spark, sf0001):
     assert_same_rows(lj.lof_scores(spark, sf0001), lj.LOF_SCORES_SQL, sf0001, sort_by=["id"], rtol=1e-7)
 
 
-def test_round_laws_and_counts(spark, sf0001):
+def test_round_laws_and_counts(spark, sf0001, tmp_path):
     steps = lj.lof_step_labels(spark, sf0001).toPandas()
     n_points = duck(sf0001).execute(f"SELECT count(*) FROM ({lj.LOF_POINTS_SQL})").fetchone()[0]
     assert len(steps) == n_points and steps["id"].is_unique
@@ -24,6 +24,8 @@ def test_round_laws_and_counts(spark, sf0001):
         nxt = counts[counts.step == step + 1]["trips"].sum()
         if nxt:
             assert nxt == out
-    final = lj.lof_iterated_anomalies(spark, sf0001).toPandas()
+    final = lj.lof_iterated_anomalies(spark, sf0001, str(tmp_path)).toPandas()
+    kept = spark.read.parquet(str(tmp_path / "step_labels.parquet")).toPandas()
+    assert kept.set_index("id").sort_index().equals(steps.set_index("id").sort_index())
     assert set(final["id"]) == set(steps.loc[steps["is_anomaly_step_3"] == -1, "id"])
     assert (final["lof"] > 1.5).all()

@@ -16,6 +16,8 @@ from tripsentinel.operators.knn import knn_join
 from tripsentinel.operators.lof import iterated_lof, local_outlier_factor, scored_rounds
 from tripsentinel.plans.hourly_jobs import TRIP_FEATURES_SQL, trip_feature_rows
 from tripsentinel.schema import LOF_FACTORS
+from tripsentinel.session import fresh_path
+from tripsentinel.sources.tables import table_path
 
 ROUND_NEIGHBOURS = (300, 500, 20)
 
@@ -61,17 +63,17 @@ def lof_step_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return steps
 
 
-def lof_iterated_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Trips labelled outlier in round three, with their factors and lof."""
+def lof_iterated_anomalies(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Trips labelled outlier in round three, with their factors and lof. The
+    labels of all trips in all rounds are kept as table ``step_labels`` in
+    ``out_dir``."""
     steps, last, points = lof_rounds(spark, tables_dir)
+    labels = table_path(out_dir or fresh_path(spark, "lof-rounds"), "step_labels")
+    steps.write.mode("overwrite").parquet(labels)
     if last is None:
         return points.select("id", *LOF_FACTORS, F.lit(None).cast("double").alias("lof")).limit(0)
-    final = steps.where(F.col(f"is_anomaly_step_{len(ROUND_NEIGHBOURS)}") == -1).select("id")
-    return (
-        points.join(final, on="id", how="left_semi")
-        .join(last.select("id", "lof"), on="id", how="inner")
-        .select("id", "passenger_count", "trip_duration", "metres", "lof")
-    )
+    outliers = last.where(F.col("label") == -1).select("id", "lof")
+    return points.join(outliers, on="id", how="inner").select("id", *LOF_FACTORS, "lof")
 
 
 def step_counts(steps: DataFrame, n_steps: int) -> DataFrame:
