@@ -5,6 +5,7 @@ import hashlib
 import random
 import re
 import textwrap
+import time
 
 import numpy as np
 import pytest
@@ -315,3 +316,23 @@ def test_toxic_documents_are_rejected(spark):
     marks = spark.createDataFrame([(i, 1, int(i % 5 == 0)) for i in range(900) if i % 3], "doc_id long, quality int, toxic int")
     found = by_id(quality.score_documents(docs, marks))
     assert np.mean([row["keep"] == (row["doc_id"] % 5 > 0) for row in found if row["doc_id"] % 3 == 0]) > 0.98
+
+
+def test_a_passage_is_contained_in_its_text(spark):
+    words = [f"w{i}" for i in range(3000)]
+    long = np.unique(fingerprints.shingle_hashes(" ".join(words), 5))
+    for size in (5, 9, 14, 40, 400):
+        for start in range(0, 2500, 250):
+            passage = np.unique(fingerprints.shingle_hashes(" ".join(words[start : start + size]), 5))
+            assert fingerprints.compared(passage, long)[1] == 1
+    halves = [" ".join(words[:1504]), " ".join(words[1500:])]
+    assert (fingerprints.merged(*map(fingerprints.sketch, halves)) == fingerprints.sketch(" ".join(words))).all()
+
+
+def test_hostile_texts_take_seconds(spark):
+    start = time.perf_counter()
+    assert personal_data.find_spans("0" * 5000 + "1.1.1.1") == [("ip", 0, 5007)]
+    assert main_text.extract_text("<div>x, " * 20_000).count("x") > 19_000
+    docs = documents(spark, ["Copyright 1990 Person\n" * 20_000 + "MIT License"])
+    assert "MIT" in licence_scan.scan_licences(docs).first()["licences"]
+    assert time.perf_counter() - start < 90

@@ -20,6 +20,8 @@ from tripsentinel.sources.tables import read_table
 
 SHINGLE_WORDS = 5
 FRACTION = 1 / 8
+# Where one of two sketches has fewer hashes, all shingles are compared.
+ENOUGH_HASHES = 16
 
 _SHAPE = pa.schema(
     [
@@ -38,12 +40,13 @@ _LOWEST = -(2**63)
 
 
 def sketch(text: str | None, fraction: float = FRACTION, words: int = SHINGLE_WORDS) -> np.ndarray:
-    """Distinct shingle hashes below ``fraction`` of the hash range, ascending.
-    A text with words but no such hash keeps its smallest one, so that short
-    texts can be compared too; a text without words has an empty sketch."""
-    found = np.unique(shingle_hashes(text, words))
-    kept = found[: np.searchsorted(found, np.uint64(min(fraction * 2.0**64, 2.0**64 - 2048)))]
-    return kept if len(kept) else found[:1]
+    """Distinct shingle hashes below ``fraction`` of the hash range, ascending;
+    none for texts without words and for some short ones."""
+    return _below(np.unique(shingle_hashes(text, words)), fraction)
+
+
+def _below(hashes: np.ndarray, fraction: float = FRACTION) -> np.ndarray:
+    return hashes[: np.searchsorted(hashes, np.uint64(min(fraction * 2.0**64, 2.0**64 - 2048)))]
 
 
 def merged(*sketches: np.ndarray) -> np.ndarray:
@@ -62,9 +65,20 @@ def containment(a: np.ndarray, b: np.ndarray) -> float:
     return len(np.intersect1d(a, b, assume_unique=True)) / len(a) if len(a) else 1.0
 
 
+def compared(a: np.ndarray, b: np.ndarray) -> tuple[float, float]:
+    """``likeness`` and ``containment`` of two texts, given all their distinct
+    shingle hashes: estimated from the sketches, or exact if one is too small."""
+    few_a, few_b = _below(a), _below(b)
+    if min(len(few_a), len(few_b)) >= ENOUGH_HASHES:
+        a, b = few_a, few_b
+    return likeness(a, b), containment(a, b)
+
+
 def as_text(hashes: np.ndarray) -> str:
-    """A sketch as 16 hexadecimal digits for each hash."""
-    return hashes.astype(">u8").tobytes().hex()
+    """The sketch among all of a text's distinct hashes, 16 hexadecimal digits
+    each; a text with words but an empty sketch is told by its smallest hash."""
+    kept = _below(hashes)
+    return (kept if len(kept) else hashes[:1]).astype(">u8").tobytes().hex()
 
 
 def edit(text: str, following: str) -> str:
@@ -125,21 +139,22 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = []
         for doc_id, text, ahead in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "ahead"))):
             text = text or ""
-            following = (doc_id, text, sketch(text), ahead)
+            following = (doc_id, text, np.unique(shingle_hashes(text, SHINGLE_WORDS)), ahead)
             if own and not own[3]:
                 edited = edit(own[1], text)
-                kept = sketch(edited)
+                hashes = np.unique(shingle_hashes(edited, SHINGLE_WORDS))
+                (near_edited, in_edited), (near_next, in_next) = compared(own[2], hashes), compared(own[2], following[2])
                 rows.append(
                     (
                         own[0],
                         len(own[1]),
                         hashlib.sha256(edited.encode()).hexdigest(),
                         as_text(own[2]),
-                        as_text(kept),
-                        likeness(own[2], kept),
-                        likeness(own[2], following[2]),
-                        containment(own[2], kept),
-                        containment(own[2], following[2]),
+                        as_text(hashes),
+                        near_edited,
+                        near_next,
+                        in_edited,
+                        in_next,
                     )
                 )
             own = following
@@ -155,8 +170,9 @@ def compare_edits(docs: DataFrame) -> DataFrame:
 
     ``near_edited`` and ``near_next`` are the estimated likeness of the
     document to its edited text and to that next document; ``contained_in_*``
-    tell how much of the document the other text holds. Null texts count as
-    empty. Rows with equal doc_id are ordered by their text's hash, rows
+    tell how much of the document the other text holds. Short texts are compared
+    by all of their shingles, for their sketches tell too little. Null texts count as
+    empty, and a text of any length is read whole. Rows with equal doc_id are ordered by their text's hash, rows
     without one come last. An empty table gives no rows.
     """
     shape = ", ".join(

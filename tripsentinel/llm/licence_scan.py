@@ -23,7 +23,8 @@ _GPL_GRANT = (
 )
 #: Patterns of normalised sentences (lower case, other than letters and digits
 #: as one space) and their identifiers, in the order in which they are tried.
-#: ``...`` stands for any words.
+#: ``...`` stands for any words, up to LONGEST_GAP characters of them.
+LONGEST_GAP = 1000
 SENTENCES = {
     _UNDER + "apache license(?: version)? 2 0(?: the license)?": "apache2",
     "apache license version 2 0 january 2004": "apache2",
@@ -103,7 +104,7 @@ def _identifiers(sentence: Column) -> Column:
     words = F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N};:\n]+", " ")
     marked = F.trim(F.regexp_replace(words, r" ?[;:\n][ ;:\n]*", "\n"))
     for known, name in SENTENCES.items():
-        pattern = known.replace("...", "[^=]*?").replace(" ", r"[ \n]")
+        pattern = known.replace("...", f"[^=]{{0,{LONGEST_GAP}}}?").replace(" ", r"[ \n]")
         marked = F.regexp_replace(marked, rf"(?<![^\n=]){pattern}(?![^\n=])", f"={name}=")
     # Every second part is an identifier.
     parts = F.transform(

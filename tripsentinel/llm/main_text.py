@@ -28,6 +28,8 @@ THRESHOLD = 0.3
 SMOOTHING = 0.5
 #: An element with this share of the page's text is no mere surroundings, whatever it is called.
 MOST = 2 / 3
+#: Elements nested deeper than this stand beside each other, as in browsers.
+MAX_DEPTH = 512
 #: What text counts in an element that the page itself calls its article.
 ARTICLE_WEIGHT = 6
 
@@ -183,6 +185,8 @@ def text_blocks(html: str) -> list[tuple[tuple[str, ...], str, int]]:
             elif tag in _ARTICLE:
                 article = len(articles)
                 articles.append(([0], [outer for _, _, outer, _, _ in path if outer is not None]))
+            if len(path) == MAX_DEPTH:
+                pop()
             path.append((tag, around, seeming, article, ".".join([tag, *classes])))
             skipped += around
     close_block()
