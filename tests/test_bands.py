@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tripsentinel.operators import bands
+from tripsentinel.operators.culprits import culprits
 from tripsentinel.plans import band_jobs as bj
 from tests.compare import assert_same_rows, duck
 
@@ -15,6 +16,7 @@ CASES = [
     (bj.series_flag_pivot, bj.SERIES_FLAG_PIVOT_SQL),
     (bj.any_flag_split, bj.ANY_FLAG_SPLIT_SQL),
     (bj.trips_in_flagged_hours, bj.TRIPS_IN_FLAGGED_HOURS_SQL),
+    (bj.hour_anomaly_culprits, bj.HOUR_ANOMALY_CULPRITS_SQL),
     (bj.trip_count_line_band_trips, bj.TRIP_COUNT_LINE_BAND_TRIPS_SQL),
     (bj.hour_consensus_line_band, bj.HOUR_CONSENSUS_LINE_BAND_SQL),
     (bj.trips_in_consensus_hours, bj.TRIPS_IN_CONSENSUS_HOURS_SQL),
@@ -27,6 +29,28 @@ def test_band_jobs_match_sql(spark, odd, job, sql):
     assert_same_rows(job(spark, odd), sql, odd)
 
 
+def test_hour_anomaly_culprits_match_sql_on_more_trips(spark, sf001):
+    assert_same_rows(bj.hour_anomaly_culprits(spark, sf001), bj.HOUR_ANOMALY_CULPRITS_SQL, sf001, sort_by=["series", "ds"])
+
+
+def test_culprits_by_hand(spark):
+    rows = {
+        "one": [("a", 1.0), ("b", 1.2), ("c", 50.0), ("d", None)],
+        "ties": [("b", 9.0), ("a", 9.0), ("c", 1.0), ("d", 0.0)],
+        "low": [("a", 10.0), ("b", 0.0), ("c", -3.0), ("d", 11.0)],
+        "whole": [("a", 7.0), ("b", 8.0)],
+        "single": [("a", 7.0)],
+    }
+    bounds = [("one", 1, 2.0), ("ties", 1, 4.0), ("low", -1, 5.0), ("whole", 1, 5.0), ("single", 1, 5.0)]
+    frame = spark.createDataFrame([(g, *row) for g, some in rows.items() for row in some], "g string, id string, value double")
+    got = culprits(frame, spark.createDataFrame(bounds, "g string, side int, bound double"), ["g"]).collect()
+    found = {row["g"]: (row["trips"], row["culprits"], row["rest"]) for row in got}
+    assert found == {
+        "one": (3, ["c"], pytest.approx(1.1)), "ties": (4, ["a"], pytest.approx(10 / 3)), "low": (4, ["c"], 7.0),
+        "whole": (2, None, None), "single": (1, None, None),
+    }
+
+
 def test_percentile_cut_approx_within_band(spark, odd):
     got = bj.percentile_cut_approx(spark, odd).toPandas()
     con = duck(odd)

@@ -350,6 +350,12 @@ class NeighbourPlan:
         """Whether any group has more than one slice."""
         return not self.pairs.where("__slices > 1").isEmpty()
 
+    def only(self, ids: DataFrame) -> NeighbourPlan:
+        """The same plan for the queries that ``ids`` names."""
+        queries = cut_lineage(self.queries.join(ids.select("id"), "id", "left_semi").select(*self.queries.columns))
+        groups = queries.select("__leaf", "__chunk").distinct()
+        return NeighbourPlan(self.index, queries, cut_lineage(self.pairs.join(groups, ["__leaf", "__chunk"], "left_semi")))
+
 
 def _with_leaf(points: DataFrame, tree: KdTree, dims: list[str]) -> DataFrame:
     @F.pandas_udf(T.IntegerType())

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripsentinel.operators import bands
+from tripsentinel.operators.culprits import culprits
 from tripsentinel.plans.hourly_jobs import (
     ALL_HOURLY_SERIES_SQL,
     HOURLY_TRIP_STATS_SQL,
@@ -23,7 +24,8 @@ from tripsentinel.plans.hourly_jobs import (
     trip_feature_rows,
     trip_key_rows,
 )
-from tripsentinel.schema import SEVEN_SERIES
+from tripsentinel.schema import FIVE_MEAN_SERIES, SEVEN_SERIES
+from tripsentinel.session import cut_lineage
 from tripsentinel.sources.tables import distinct_trips, read_table
 
 FOREST_METRICS = ["trip_duration", "trips_amount", "distance"]
@@ -101,6 +103,26 @@ def trips_in_flagged_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trips_in_hours(trip_key_rows(spark, tables_dir, "ds"), flagged, "ds")
 
 
+def hour_anomaly_culprits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every hourly mean outside its line band the trips that cause it.
+
+    A few broken records have to be told from an hour that was unusual as a
+    whole: trips go, farthest first, until the mean of the rest is back in the
+    band. ``culprits`` and ``y_rest`` are null where that takes all of them.
+    """
+    band = seven_series_line_band(spark, tables_dir).where((F.col("anomaly") != 0) & F.col("series").isin(FIVE_MEAN_SERIES))
+    bound = F.when(F.col("anomaly") == 1, F.col("yhat_upper")).otherwise(F.col("yhat_lower"))
+    flagged = cut_lineage(band.select("series", "ds", "anomaly", F.col("fact").alias("y"), bound.alias("bound")), "flagged-hours")
+    metrics = {name: "trip_duration" if name == "duration" else name for name in FIVE_MEAN_SERIES}
+    trips = trip_key_rows(spark, tables_dir, "ds", *metrics.values()).join(flagged.select("ds").distinct(), "ds", "left_semi")
+    values = F.array(*[F.struct(F.lit(s).alias("series"), F.col(c).cast("double").alias("value")) for s, c in metrics.items()])
+    rows = distinct_trips(trips).select("ds", "id", F.explode(values).alias("p")).select("p.series", "ds", "id", "p.value")
+    found = culprits(rows, flagged.select("series", "ds", F.col("anomaly").alias("side"), "bound"), ["series", "ds"])
+    return flagged.join(found, ["series", "ds"]).select(
+        "series", "ds", "anomaly", "y", "trips", "culprits", F.col("rest").alias("y_rest")
+    )
+
+
 def trip_count_line_band_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trips of the calendar hours whose trip count leaves its line band."""
     feats = trip_feature_rows(spark, tables_dir, "ds")
@@ -226,6 +248,25 @@ WITH f AS ({TRIP_FEATURES_SQL}), a AS ({ANY_FLAG_SPLIT_SQL})
 SELECT id, ds FROM f WHERE ds IN (SELECT ds FROM a WHERE is_anomalous)
 """
 
+HOUR_ANOMALY_CULPRITS_SQL = f"""
+WITH f AS ({TRIP_FEATURES_SQL}),
+b AS (
+  SELECT series, ds, anomaly, fact, anomaly * CASE anomaly WHEN 1 THEN yhat_upper ELSE yhat_lower END AS bound
+  FROM ({SEVEN_SERIES_LINE_BAND_SQL}) WHERE anomaly <> 0 AND series NOT IN ('trip_count', 'passenger_count')),
+v AS (
+  SELECT b.*, id, anomaly * CASE series WHEN 'dif_longitude' THEN dif_longitude WHEN 'dif_latitude' THEN dif_latitude
+         WHEN 'metres' THEN metres WHEN 'speed' THEN speed ELSE trip_duration END AS v
+  FROM b JOIN f USING (ds)),
+o AS (
+  SELECT *, avg(v) OVER (PARTITION BY series, ds ORDER BY v, id DESC ROWS UNBOUNDED PRECEDING) AS m
+  FROM v WHERE v IS NOT NULL),
+g AS (
+  SELECT series, ds, anomaly, fact AS y, count(*) AS trips, min(m) > any_value(bound) AS whole,
+         list(id ORDER BY v DESC, id) FILTER (m > bound) AS culprits, anomaly * avg(v) FILTER (m <= bound) AS y_rest
+  FROM o GROUP BY series, ds, anomaly, fact)
+SELECT series, ds, anomaly, y, trips, CASE WHEN NOT whole THEN culprits END AS culprits, y_rest FROM g
+"""
+
 TRIP_COUNT_LINE_BAND_TRIPS_SQL = f"""
 WITH f AS ({TRIP_FEATURES_SQL}),
 c AS (SELECT 'trip_count' AS series, ds, CAST(count(*) AS DOUBLE) AS y FROM f GROUP BY ds),

@@ -1,5 +1,6 @@
 """Outlier-factor jobs over trips: neighbours, one-round scores, the three
-narrowing rounds, their glued labels, counts and chart table.
+narrowing rounds, their glued labels, counts and chart table, and the factor
+that sets each outlier apart.
 
 Points are distinct trips with non-null passenger_count, trip_duration and
 metres, unscaled.
@@ -13,10 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripsentinel.operators.knn import knn_join
-from tripsentinel.operators.lof import iterated_lof, local_outlier_factor, scored_rounds
+from tripsentinel.operators.lof import iterated_lof, local_outlier_factor, outliers_with_neighbours, scored_rounds
 from tripsentinel.plans.hourly_jobs import TRIP_FEATURES_SQL, trip_feature_rows
 from tripsentinel.schema import LOF_FACTORS
-from tripsentinel.session import fresh_path
+from tripsentinel.session import cut_lineage, fresh_path
 from tripsentinel.sources.tables import table_path
 
 ROUND_NEIGHBOURS = (300, 500, 20)
@@ -38,6 +39,31 @@ def lof_scores(spark: SparkSession, tables_dir: str, k: int = 200) -> DataFrame:
     return local_outlier_factor(lof_points(spark, tables_dir), LOF_FACTORS, k)
 
 
+def outlier_reasons(spark: SparkSession, tables_dir: str, k: int = 200) -> DataFrame:
+    """For every trip that ``lof_scores`` flags the factor that sets it apart
+    from its k nearest neighbours, and what is usual there.
+
+    A factor's gap is the sum of squared differences from the neighbours;
+    ``share`` is the largest gap's part of all. Only flagged trips have their
+    neighbours listed.
+    """
+    points = cut_lineage(lof_points(spark, tables_dir).select("id", *[F.col(f).cast("double").alias(f) for f in LOF_FACTORS]), "factors")
+    outliers, near = outliers_with_neighbours(points, LOF_FACTORS, k)
+    there = points.select(F.col("id").alias("neighbour_id"), *[F.col(f).alias(f"near_{f}") for f in LOF_FACTORS])
+    pairs = near.select("id", "neighbour_id").join(there, "neighbour_id").join(points.join(outliers, "id"), "id")
+    found = pairs.groupBy("id", "lof", *LOF_FACTORS).agg(
+        *[F.sum(F.pow(F.col(f) - F.col(f"near_{f}"), 2)).alias(f"gap_{f}") for f in LOF_FACTORS],
+        *[F.avg(f"near_{f}").alias(f"usual_{f}") for f in LOF_FACTORS],
+    )
+    gaps = [F.col(f"gap_{f}") for f in LOF_FACTORS]
+    reason = F.coalesce(*[
+        F.when(gap == F.greatest(*gaps), F.struct(F.lit(f).alias("factor"), F.col(f).alias("value"), F.col(f"usual_{f}").alias("usual")))
+        for f, gap in zip(LOF_FACTORS, gaps)
+    ])
+    share = F.greatest(*gaps) / sum(gaps[1:], gaps[0])
+    return found.select("id", "lof", share.alias("share"), reason.alias("r")).select("id", "lof", "r.factor", "share", "r.value", "r.usual")
+
+
 def lof_rounds(
     spark: SparkSession, tables_dir: str, neighbours: Sequence[int] = ROUND_NEIGHBOURS
 ) -> tuple[DataFrame, DataFrame | None, DataFrame]:
@@ -156,3 +182,26 @@ SELECT id, lof, CAST(CASE WHEN lof > 1.5 THEN -1 ELSE 1 END AS INTEGER) AS label
 
 
 LOF_SCORES_SQL = _lof_sql(LOF_POINTS_SQL, 200)
+
+
+def _reasons_sql(points_sql: str, k: int) -> str:
+    return f"""
+WITH p AS ({points_sql}),
+g AS (
+  SELECT a.id, a.x, a.y, a.z, avg(b.x) AS ux, avg(b.y) AS uy, avg(b.z) AS uz,
+         sum((a.x - b.x) ** 2) AS gx, sum((a.y - b.y) ** 2) AS gy, sum((a.z - b.z) ** 2) AS gz
+  FROM ({_knn_sql(points_sql, k)}) n JOIN p a ON n.id = a.id JOIN p b ON n.neighbour_id = b.id
+  GROUP BY a.id, a.x, a.y, a.z),
+f AS (
+  SELECT g.*, l.lof, greatest(gx, gy, gz) AS top
+  FROM g JOIN ({_lof_sql(points_sql, k)}) l ON g.id = l.id WHERE l.label = -1)
+SELECT id, lof,
+       CASE top WHEN gx THEN 'passenger_count' WHEN gy THEN 'trip_duration' ELSE 'metres' END AS factor,
+       top / (gx + gy + gz) AS share,
+       CASE top WHEN gx THEN x WHEN gy THEN y ELSE z END AS value,
+       CASE top WHEN gx THEN ux WHEN gy THEN uy ELSE uz END AS usual
+FROM f
+"""
+
+
+OUTLIER_REASONS_SQL = _reasons_sql(LOF_POINTS_SQL, 200)
