@@ -2,7 +2,12 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from pyspark.sql import functions as F
+
+from tests.compare import duck
+from tripsentinel.operators.bands import exact_percentile
 from tripsentinel.operators.iforest import (
+    StoredForest,
     _candidates,
     average_path_length,
     grow_tree,
@@ -10,6 +15,7 @@ from tripsentinel.operators.iforest import (
     isolation_forest_scores,
     path_lengths,
 )
+from tripsentinel.plans import forest_jobs, ingest_jobs, lof_jobs
 
 
 def test_average_path_length_hand_values():
@@ -69,3 +75,39 @@ def test_a_single_row_scores_one_half(spark):
     df = spark.createDataFrame([("one", 1, 5.0), ("two", 1, 5.0), ("two", 2, 5.0)], "g string, k long, v double")
     got = {(r["g"], r["k"]): r["score"] for r in isolation_forest_scores(df, "k", ["v"], group="g", n_trees=20).collect()}
     assert got[("one", 1)] == -0.5 and got[("two", 1)] == got[("two", 2)]
+
+
+@pytest.mark.parametrize("n", [1, 2, 3, 20, 21, 30, 1000])
+def test_exact_percentile_equals_numpy(spark, n):
+    values = np.round(np.random.default_rng(n).normal(0, 3, n), 1)
+    rows = spark.createDataFrame(pd.DataFrame({"v": values}))
+    for fraction in (0.0, 0.05, 0.5, 1.0):
+        assert exact_percentile(rows, "v", fraction, accuracy=200) == pytest.approx(np.quantile(values, fraction))
+    assert exact_percentile(rows.limit(0), "v", 0.05) is None
+
+
+def test_stored_forest_scores_like_a_forest_fitted_in_place(spark, tmp_path):
+    points = spark.createDataFrame(series()).withColumn("value2", F.col("hour") % 7)
+    features = ["value", "value2"]
+    StoredForest.fit(points, "hour", features, str(tmp_path / "f"), n_trees=64, tree_blocks=8)
+    forest = StoredForest.load(spark, str(tmp_path / "f"))
+    got = forest.labelled(points, "hour").toPandas().set_index("hour").sort_index()
+    want = isolation_forest_scores(points, "hour", features, n_trees=64, tree_blocks=8).toPandas().set_index("hour").sort_index()
+    assert np.allclose(got["score"], want["score"])
+    assert forest.cut == pytest.approx(np.quantile(want["score"], 0.05))
+    assert ((got["label"] == -1) == (got["score"] < forest.cut)).all() and {37, 211} <= set(got.index[got["label"] == -1])
+    assert StoredForest.fit(points.limit(1), "hour", features, str(tmp_path / "one")) is None
+    assert StoredForest.load(spark, str(tmp_path / "one")) is None
+    assert StoredForest.fit(points.limit(0), "hour", features, str(tmp_path / "none")) is None
+    assert StoredForest.load(spark, str(tmp_path / "none")) is None
+
+
+def test_landed_trips_are_scored_from_the_stored_forest(spark, odd, tmp_path):
+    got = forest_jobs.stored_forest_trip_scores(spark, odd, str(tmp_path / "f")).toPandas()
+    con = duck(odd)
+    new = f"SELECT id FROM ({ingest_jobs.TRIP_CSV_INGEST_SQL}) WHERE id NOT IN (SELECT id FROM trips) AND passenger_count IS NOT NULL AND trip_duration IS NOT NULL AND dropoff_latitude IS NOT NULL AND dropoff_longitude IS NOT NULL AND pickup_latitude IS NOT NULL AND pickup_longitude IS NOT NULL"
+    assert sorted(got["id"]) == sorted(row[0] for row in con.execute(new).fetchall())
+    assert ((got["score"] < 0) & (got["score"] >= -1)).all() and set(got["label"]) <= {-1, 1}
+    history = StoredForest.load(spark, str(tmp_path / "f")).labelled(lof_jobs.lof_points(spark, odd), "id").toPandas()
+    # The values below an interpolated percentile are those up to its position.
+    assert (history["label"] == -1).sum() <= 0.05 * (len(history) - 1) + 1

@@ -152,3 +152,24 @@ def percentile_cut_approx(
     cuts = around.select(*group, (low + (position - F.floor(position)) * (high - low)).cast("double").alias("cut"))
     out = points.join(cuts, on=group, how="left")
     return out.withColumn("label", F.when(F.col(value) < F.col("cut"), -1).otherwise(1).cast("int"))
+
+
+def exact_percentile(rows: DataFrame, value: str, fraction: float, accuracy: int = 100_000) -> float | None:
+    """The linearly interpolated percentile of a column of any length (position
+    fraction*(n-1)); null without values.
+
+    An approximate percentile on either side brackets it, and only the few
+    values between them, about 4 in ``accuracy`` of all, are put in order.
+    """
+    v = F.col(value)
+    n = rows.where(v.isNotNull()).count()
+    if not n:
+        return None
+    low, high = (min(max(fraction + side * (2 / accuracy + 2 / n), 0.0), 1.0) for side in (-1, 1))
+    ends = rows.select(F.percentile_approx(v, [low, high], accuracy).alias("p")).first()["p"]
+    below = rows.where(v < ends[0]).count()
+    counts = rows.where(v.between(*ends)).groupBy(v.alias("v")).agg(F.count("*").alias("n"))
+    upto = counts.select("v", (F.sum("n").over(Window.orderBy("v")) + below).alias("upto"))
+    at = fraction * (n - 1)
+    first, second = upto.agg(*[F.min(F.when(F.col("upto") > int(at) + step, F.col("v"))) for step in (0, 1)]).first()
+    return first if second is None else first + (at - int(at)) * (second - first)
