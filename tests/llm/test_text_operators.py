@@ -318,6 +318,37 @@ def test_toxic_documents_are_rejected(spark):
     assert np.mean([row["keep"] == (row["doc_id"] % 5 > 0) for row in found if row["doc_id"] % 3 == 0]) > 0.98
 
 
+def test_classifiers_learn_from_documents_without_a_label(spark):
+    # Labelled texts show one made-up junk word, unlabelled ones of the same source another as well.
+    draw, rows = random.Random(11), []
+    for i in range(3000):
+        junk = i % 2
+        words = draw.choices([f"word{chr(97 + j % 26)}{chr(97 + j // 26)}" for j in range(300)], k=60)
+        if junk:
+            words[:2] = ["blorg", "zork"] if i >= 400 else ["blorg", "blorg"]
+        if i >= 2800:
+            words[0] = "zork" if junk else words[0]
+        rows.append((i, " ".join(words), "en", "dump" if junk else "press", 400))
+    rows += [(5000, " ".join(["zork", *rows[0][1].split()[1:]]), "en", "elsewhere", 400), (5001, None, None, None, None), (5002, "", "en", "press", 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    marks = spark.createDataFrame([(i, 1 - i % 2) for i in range(400)], "doc_id long, quality int")
+    model = quality.train(docs, marks)
+    zork, plain = quality.word_buckets("zork")[0], quality.word_buckets("wordaa")[0]
+    assert model.quality.words[zork] < -2 and model.quality.words[plain] == 0
+    found = {row["doc_id"]: row for row in quality.score_documents(docs, marks).collect()}
+    assert len(found) == len(rows) and all(0 <= row["quality"] <= 1 for row in found.values())
+    assert found[5000]["by_text"] < 0.5
+    assert quality.score_documents(docs.limit(0), marks).count() == 0
+
+
+def test_sums_over_parts_fit_like_all_rows_at_once():
+    draw = np.random.default_rng(3)
+    x, y = np.c_[draw.normal(size=(500, 3)), np.ones(500)], draw.integers(0, 2, 500)
+    parts = [quality.newton_sums(x[i::7], y[i::7], np.ones(len(y[i::7])), np.zeros(4)) for i in range(7)]
+    whole = quality.newton_sums(x, y, np.ones(500), np.zeros(4))
+    assert all(np.allclose(sum(part), all_) for part, all_ in zip(zip(*parts), whole))
+
+
 def test_a_passage_is_contained_in_its_text(spark):
     words = [f"w{i}" for i in range(3000)]
     long = np.unique(fingerprints.shingle_hashes(" ".join(words), 5))
