@@ -43,6 +43,8 @@ TOXIC = 0.5
 #: Words count by hash bucket. A bucket tells something if so many documents hold
 #: it and they are so unevenly spread over the classes (chi-squared).
 WORD_BUCKETS, WORD_DOCUMENTS, WORD_SPREAD = 1 << 15, 5, 20.0
+#: Documents that a task looks at together, which bounds its memory.
+TOGETHER = 1000
 TARGETS = ("quality", "toxic")
 VIEW_COLUMNS = ("text", "lang", "source", "n_chars")
 
@@ -168,8 +170,11 @@ class QualityModel:
 
     def score(self, columns: Sequence[pa.Array]) -> np.ndarray:
         """Columns: probability of good quality by text, by metadata and by both, and of being toxic."""
-        batch = Batch.of(*_views(columns))
-        return np.c_[self.quality.score(batch), self.toxic.score(batch)[:, 2]]
+        found = [np.zeros((0, 4))]
+        for start in range(0, len(columns[0]), TOGETHER):
+            batch = Batch.of(*_views([c.slice(start, TOGETHER) for c in columns]))
+            found.append(np.c_[self.quality.score(batch), self.toxic.score(batch)[:, 2]])
+        return np.concatenate(found)
 
 
 def _views(columns: Sequence[pa.Array]) -> tuple[pa.Array, pa.Array, pa.Array]:
@@ -203,7 +208,7 @@ def _summed(rows: DataFrame, size: int, statistic: Callable[[Batch], np.ndarray]
 
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(size)
-        for b in batches:
+        for b in (whole.slice(start, TOGETHER) for whole in batches for start in range(0, len(whole), TOGETHER)):
             labels = {t: np.asarray(b[t], np.int64) for t in TARGETS}
             held_out = np.asarray(b["held_out"].to_numpy(zero_copy_only=False), bool)
             total += statistic(Batch.of(b["figures"], b["metadata"], b["words"], labels=labels, held_out=held_out))
