@@ -4,6 +4,7 @@ import math
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tripsentinel.llm import mixing, vector_search
@@ -57,13 +58,15 @@ def test_components_of_chains_stars_and_rings(spark):
     assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
 
 
-def test_vector_search_equals_brute_force(spark):
+@pytest.mark.parametrize("shard_rows", [20_000, 60])
+def test_vector_search_equals_brute_force(spark, shard_rows):
     draw = np.random.default_rng(0)
     vectors = [draw.normal(size=8).tolist() for _ in range(700)] + [[0.5] * 8] * 300
     vectors += [None, [float("nan")] * 8, [None] * 8, [float("inf")] * 8]
-    table = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<float>")
+    rows = [(i, vector, "clash", -1) for i, vector in enumerate(vectors)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>, vector string, shard int")
     found = {}
-    for row in sorted(vector_search.top_k(table, F.col("vec_id") % 50 == 0).collect()):
+    for row in sorted(vector_search.top_k(table, F.col("vec_id") % 50 == 0, shard_rows=shard_rows).collect()):
         found.setdefault(row["query_id"], []).append((row["rank"], row["vec_id"], row["score"]))
     whole = np.floor(np.array(vectors[:1000], np.float32).astype(float) * 1024).astype(int)
     for query in range(0, 1000, 50):
@@ -71,5 +74,18 @@ def test_vector_search_equals_brute_force(spark):
         best = sorted((-int(s), i) for i, s in enumerate(scores) if i != query)[:10]
         assert found.pop(query) == [(n, i, -s) for n, (s, i) in enumerate(best, 1)]
     assert not found
-    few = vector_search.top_k(table.where("vec_id < 3"), F.col("vec_id") == 0)
-    assert few.count() == 2 and vector_search.top_k(table.limit(0), F.col("vec_id") == 0).count() == 0
+
+
+def test_vector_search_of_few_repeated_and_no_rows(spark):
+    schema, asks = "vec_id long, embedding array<float>", F.col("vec_id") == 0
+    rows = [(0, [1.0, 2.0]), (0, [1.0, 2.0]), (1, [1.0]), (2, []), (3, [0.5, 0.5, 9.0]), (3, [0.5, 0.5, 9.0])]
+    got = vector_search.top_k(spark.createDataFrame(rows, schema), asks).collect()
+    assert sorted((r["rank"], r["vec_id"]) for r in got) == [(1, 3), (2, 3), (3, 1), (4, 2)]
+    assert vector_search.top_k(spark.createDataFrame([], schema), asks).count() == 0
+    assert vector_search.top_k(spark.createDataFrame([(0, None)], schema), asks).count() == 0
+
+
+def test_vectors_far_from_a_query_are_not_asked():
+    balls = vector_search.Balls(np.array([[10.0, 0], [0, 10], [-10, 0]]), np.ones(3), np.array([0, 2, 3, 4]))
+    assert balls.worth_asking(np.array([1.0, 0]), -np.inf, (0, 3)) == [0, 1, 2, 3]
+    assert balls.worth_asking(np.array([1.0, 0]), 0.5, (1, 3)) == [2]
