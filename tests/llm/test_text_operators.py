@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 import tiktoken
 import xxhash
+from pyspark.sql import functions as F
 
 from tripsentinel.llm import byte_bpe, fingerprints, licence_scan, main_text, near_duplicates, personal_data, quality, url_filter
 
@@ -220,6 +221,22 @@ def test_url_verdicts(spark):
     assert [(r["host"], r["path"], r["rule"], r["verdict"]) for r in rows[: len(urls)]] == list(urls.values())
     assert all(r["verdict"] == "allow" for r in rows[len(urls) :])
     assert url_filter.WordModel.of({}).split("cheappillsonline") == ["cheap", "pills", "online"]
+    assert url_filter.judge_urls(pages.limit(0), text=F.col("url")).count() == 0
+
+
+def test_url_words_are_learned_from_pages(spark):
+    # Made up: unlisted words of hosts that also have a cue word mark other hosts.
+    text = "<p class=zebra>The weather, and a forecast</p> for hot singles <b>nearby"
+    urls = ["http://hotsinglescasino.example.org/"] * 30 + ["http://weatherforecast.example.org/"] * 60 + ["http://hotsingles.example.org/"]
+    rows = [(i, url, None if i % 7 == 0 else text, "clash") for i, url in enumerate(urls)]
+    pages = spark.createDataFrame(rows + rows[:1], "page_id long, url string, html string, host string")
+    counts = url_filter.word_counts(pages.select(F.col("html").alias("text")))
+    assert "zebra" not in counts and counts["weather"] == sum(i % 7 != 0 for i in range(91))
+    words = url_filter.WordModel.of(counts)
+    assert words.split("weatherforecast") == ["weather", "forecast"] and words.split("hotsingles") == ["hot", "singles"]
+    assert words.split("qzxvkw") == [url_filter.NAME]
+    judged = by_id(url_filter.judge_urls(pages, text=F.col("html")), "page_id")
+    assert [r["verdict"] for r in judged] == ["block"] * 31 + ["allow"] * 60 + ["block"]
 
 
 def test_licences(spark):

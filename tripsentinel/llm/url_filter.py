@@ -2,12 +2,14 @@
 
 Host names join words without a space. A unigram model splits them: of all
 ways to cut a name into known words and unknown rests, the Viterbi search
-takes the likeliest. Multinomial naive Bayes then scores the words of host and
+takes the likeliest. Its words are those that the pages themselves use, counted
+over all of them, besides the short lists below. Multinomial naive Bayes then scores the words of host and
 path. It learns from the corpus itself, where hosts with a plain cue word serve
 as examples of what to block and all others of what to allow; so it also
 learns the words that such hosts use beside the cues.
 
-What tasks receive is one number for each word of the lists below.
+What tasks receive is one number for each word: those of the lists and at most
+``MOST_WORDS`` others.
 """
 
 from __future__ import annotations
@@ -42,8 +44,10 @@ WORDS = frozenset(
     "win winner work world".split()
 )
 NAME, NUMBER = "<name>", "<number>"
-#: What each word counts in a class beside its occurrences there.
-UNSEEN = 0.1
+#: The words learned from texts are the most frequent, each on some pages at least.
+MOST_WORDS, LEAST_PAGES = 50_000, 3
+#: So many tokens of the overall mix are added to what either class has shown.
+SMOOTHING = 100
 
 #: (verdict, host, path): the rule holds for the host and its subdomains where
 #: the path begins with the rule's; the longest rule that fits wins.
@@ -65,17 +69,18 @@ class WordModel:
 
     costs: dict[str, float]
     rest: float = -3.0
-    letter: float = -0.5
+    letter: float = -0.8
 
     @classmethod
     def of(cls, counts: dict[str, int]) -> WordModel:
-        """Half of the probability follows the counts, half is spread evenly."""
-        known, total = CUES | WORDS, sum(counts.values()) or 1
-        return cls({w: log(0.5 / len(known) + 0.5 * counts.get(w, 0) / total, 10) for w in known})
+        """Half of the probability follows the counts, half is spread over the lists."""
+        listed, total = CUES | WORDS, sum(counts.values()) or 1
+        shares = {w: 0.5 * counts.get(w, 0) / total + (0.5 / len(listed) if w in listed else 0.0) for w in listed | counts.keys()}
+        return cls({w: log(share, 10) for w, share in shares.items()})
 
     def split(self, name: str) -> list[str]:
         """The likeliest cut of a run of letters; unknown rests come as <name>."""
-        longest = 12
+        longest = 20
         best: list[tuple[float, int, bool]] = [(0.0, 0, True)]
         for end in range(1, len(name) + 1):
             options = []
@@ -117,10 +122,12 @@ def fitting_rule(host: Column, path: Column, rules=RULES) -> Column:
     return found
 
 
-def word_counts(hosts: DataFrame) -> dict[str, int]:
-    """How often the known words stand alone in the column ``host``."""
-    parts = hosts.select(F.explode(F.split("host", "[^a-z]+")).alias("word")).where(F.col("word").isin(*CUES | WORDS))
-    return {row["word"]: row["count"] for row in parts.groupBy("word").count().collect()}
+def word_counts(texts: DataFrame) -> dict[str, int]:
+    """On how many pages each word stands in the column ``text``, markup aside."""
+    words = F.split(F.lower(F.regexp_replace("text", "<[^<>]*>", " ")), "[^a-z]+")
+    found = texts.select(F.explode(F.array_distinct(words)).alias("word")).where(F.length("word").between(3, 20))
+    common = found.groupBy("word").count().where(F.col("count") >= LEAST_PAGES).orderBy(F.desc("count"), "word").limit(MOST_WORDS)
+    return {row["word"]: row["count"] for row in common.collect()}
 
 
 def learn_weights(urls: DataFrame, words: WordModel) -> dict[str, float]:
@@ -138,27 +145,35 @@ def learn_weights(urls: DataFrame, words: WordModel) -> dict[str, float]:
 
     seen = urls.select(tokenised("host", "path").alias("t")).select("t.blocked", F.explode("t.tokens").alias("token"))
     counts = {(r["blocked"], r["token"]): r["count"] for r in seen.groupBy("blocked", "token").count().collect()}
-    known = [*CUES, *WORDS, NAME, NUMBER]
     for cue in CUES:
         counts[True, cue] = counts.get((True, cue), 0) + 1
-    total = {b: sum(counts.get((b, t), 0) + UNSEEN for t in known) for b in (True, False)}
-    weights = {
-        t: log((counts.get((True, t), 0) + UNSEEN) / total[True]) - log((counts.get((False, t), 0) + UNSEEN) / total[False])
-        for t in known
-    }
+    known = [*words.costs, NAME, NUMBER]
+    shown = {b: sum(counts.get((b, t), 0) for t in known) for b in (True, False)}
+
+    def weight(token: str) -> float:
+        blocked, allowed = counts.get((True, token), 0), counts.get((False, token), 0)
+        usual = SMOOTHING * (blocked + allowed) / (shown[True] + shown[False])
+        if not usual:
+            return 0.0
+        return log((blocked + usual) / (shown[True] + SMOOTHING)) - log((allowed + usual) / (shown[False] + SMOOTHING))
+
+    weights = {token: weight(token) for token in known}
     return weights | {"": log((counts.get((True, ""), 0) + 1) / (counts.get((False, ""), 0) + 1))}
 
 
-def judge_urls(pages: DataFrame, rules=RULES) -> DataFrame:
-    """Judge the column ``url`` of every row of ``pages`` (page_id, url).
+def judge_urls(pages: DataFrame, rules=RULES, text: Column | None = None) -> DataFrame:
+    """Judge the column ``url`` of every row of ``pages`` (page_id, url), with words
+    learned from ``text`` if given.
 
     Returns page_id, host, path, the ``rule`` that fits (else null), ``verdict``
     (the rule's, else block if the words' ``score``, the log odds, is above 0)
     and the score. Null and malformed URLs have no words and follow the prior.
+    Repeated rows are judged each, null texts hold no word, other columns are
+    ignored, and an empty table gives no rows.
     """
     host, path = host_and_path(F.col("url"))
     urls = pages.select("page_id", host.alias("host"), path.alias("path"))
-    words = WordModel.of(word_counts(urls))
+    words = WordModel.of({} if text is None else word_counts(pages.select(text.alias("text"))))
     weights = learn_weights(urls, words)
 
     @F.arrow_udf("double")
@@ -176,4 +191,4 @@ def judge_urls(pages: DataFrame, rules=RULES) -> DataFrame:
 
 def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Judge the URL of every page of the corpus; see ``judge_urls``."""
-    return judge_urls(read_table(spark, tables_dir, "pages"))
+    return judge_urls(read_table(spark, tables_dir, "pages"), text=F.col("html"))
