@@ -127,7 +127,8 @@ def word_counts(texts: DataFrame) -> dict[str, int]:
     words = F.split(F.lower(F.regexp_replace("text", "<[^<>]*>", " ")), "[^a-z]+")
     found = texts.select(F.explode(F.array_distinct(words)).alias("word")).where(F.length("word").between(3, 20))
     common = found.groupBy("word").count().where(F.col("count") >= LEAST_PAGES).orderBy(F.desc("count"), "word").limit(MOST_WORDS)
-    return {row["word"]: row["count"] for row in common.collect()}
+    # As one row, so that the partitions' lists are merged in a task and not on the driver.
+    return dict(common.agg(F.collect_list(F.struct("word", "count"))).first()[0])
 
 
 def learn_weights(urls: DataFrame, words: WordModel) -> dict[str, float]:
