@@ -145,6 +145,19 @@ def test_close_pairs_lose_none(spark):
     assert found == {(a, b) for a in signed for b in signed if a < b and ((a ^ b) & (1 << 64) - 1).bit_count() <= 3}
 
 
+def test_document_groups_are_not_broadcast(spark, capsys):
+    near_duplicates.near_duplicate_groups(documents(spark, ["a b c d", "a b c d", "e f g h"])).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_close_pairs_are_not_broadcast(spark, capsys):
+    # A small table of fingerprints, of which the join makes 68 times as many rows.
+    near_duplicates.close_pairs(spark.range(1000).withColumnRenamed("id", "fp")).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_edits_are_taken_from_the_next_lower_id(spark, odd_texts):
     rows = by_id(fingerprints.compare_edits(documents(spark, odd_texts)))
     for i, row in enumerate(rows):

@@ -59,7 +59,11 @@ def _from_segment(first: int) -> Column:
 
 def close_pairs(distinct_fingerprints: DataFrame) -> DataFrame:
     """Pairs (a, b), a < b, of the distinct longs in column ``fp`` that differ
-    in 1 to 3 bits; a pair may come more than once."""
+    in 1 to 3 bits; a pair may come more than once.
+
+    Each fingerprint becomes 68 rows here, so Spark's guess from the size of the
+    table would have them broadcast: the join has to shuffle instead.
+    """
     turned = distinct_fingerprints.select(
         "fp", F.posexplode(F.array(*map(_from_segment, range(SEGMENTS)))).alias("first", "ring")
     )
@@ -69,7 +73,7 @@ def close_pairs(distinct_fingerprints: DataFrame) -> DataFrame:
     right = right.select("b", "ring_b", "first", F.shiftright("ring_b", 32).bitwiseXOR(F.col("flip")).alias("head"))
     differing = F.col("ring_a").bitwiseXOR(F.col("ring_b"))
     return (
-        left.join(right, ["first", "head"])
+        left.join(right.hint("merge"), ["first", "head"])
         .where(F.col("a") < F.col("b"))
         .where(F.bit_count(F.shiftrightunsigned(differing, SEGMENT_BITS)) <= 2)
         .where(F.bit_count(differing) <= MAX_BITS)
@@ -88,15 +92,15 @@ def near_duplicate_groups(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFr
     hashed = cut_lineage(docs.select("doc_id", fingerprints(F.col("text"), words).alias("fp")), "simhash")
     distinct = cut_lineage(hashed.groupBy("fp").agg(F.min("doc_id").alias("low")), "simhash-distinct")
     linked = connected_components(close_pairs(distinct.select("fp")), "simhash-components")
-    groups = distinct.join(linked.withColumnRenamed("vertex", "fp"), "fp")
+    groups = distinct.join(linked.withColumnRenamed("vertex", "fp").hint("merge"), "fp")
     lowest = groups.groupBy("component").agg(F.min("low").alias("component_id"))
-    regrouped = groups.join(lowest, "component").select("fp", "component_id")
-    components = distinct.join(regrouped, "fp", "left").select(
+    regrouped = groups.join(lowest.hint("merge"), "component").select("fp", "component_id")
+    components = distinct.join(regrouped.hint("merge"), "fp", "left").select(
         "fp", F.coalesce("component_id", "low").alias("component_id")
     )
     # As a table of its own, so that adaptive execution can split a fingerprint that many documents share.
     components = cut_lineage(components, "simhash-groups")
-    return hashed.join(components, "fp").select(
+    return hashed.join(components.hint("merge"), "fp").select(
         "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"
     )
 
