@@ -4,6 +4,7 @@ import pytest
 
 from tripsentinel.operators.knn import knn_join, plan_neighbours
 from tripsentinel.operators.lof import iterated_lof, local_outlier_factor
+from tripsentinel.session import SHUFFLE_CLEANUP, shuffles_removed
 
 
 def brute_knn(pdf: pd.DataFrame, dims, k):
@@ -130,3 +131,22 @@ def test_knn_in_many_slices_of_few_points(spark):
     got = knn_join(df, ["a", "b", "c"], 7, **args).toPandas().sort_values(["id", "rank"]).reset_index(drop=True)
     want = brute_knn(pdf, ["a", "b", "c"], 7).sort_values(["id", "rank"]).reset_index(drop=True)
     assert (got["neighbour_id"] == want["neighbour_id"]).all() and np.allclose(got["distance"], want["distance"])
+
+
+def test_points_are_sent_to_few_tasks(spark):
+    # Neighbouring leaves share a task, so only points along its border go to others, too.
+    rng = np.random.default_rng(7)
+    pdf = pd.DataFrame(rng.random((20_000, 2)) * 1000, columns=["a", "b"]).assign(id=[f"p{i:05d}" for i in range(20_000)])
+    plan = plan_neighbours(spark.createDataFrame(pdf), ["a", "b"], 5, leaf_size=20)
+    sent = plan.placed.withColumnRenamed("__leaf", "__src").join(plan.pairs, ["__src", "__part"]).count()
+    assert sent < 3 * len(pdf)
+
+
+def test_shuffle_files_go_with_the_write(spark):
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    with shuffles_removed(spark):
+        with shuffles_removed(spark):
+            pass
+        assert spark.conf.get(SHUFFLE_CLEANUP) == "true"
+        assert spark.range(10).groupBy("id").count().count() == 10
+    assert spark.conf.get(SHUFFLE_CLEANUP) == before
