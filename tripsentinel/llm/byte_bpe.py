@@ -32,7 +32,7 @@ from tripsentinel.sources.tables import read_table
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Most entries of each cache of a Python worker. Frequent words come early, so full caches keep what they have.
-CACHE_SIZE = 200_000
+CACHE_SIZE = 100_000
 LONG_PIECE = 200
 NEVER = 1 << 60
 
