@@ -2,6 +2,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from tripsentinel import session
+from tripsentinel.operators import knn
 from tripsentinel.operators.knn import knn_join, plan_neighbours
 from tripsentinel.operators.lof import iterated_lof, local_outlier_factor
 from tripsentinel.session import SHUFFLE_CLEANUP, shuffles_removed
@@ -150,3 +152,22 @@ def test_shuffle_files_go_with_the_write(spark):
         assert spark.conf.get(SHUFFLE_CLEANUP) == "true"
         assert spark.range(10).groupBy("id").count().count() == 10
     assert spark.conf.get(SHUFFLE_CLEANUP) == before
+
+
+def test_outlier_factor_in_turns_leaves_only_its_result(spark, monkeypatch, tmp_path):
+    pdf = random_points(41, 400, 20)
+    monkeypatch.setattr(knn, "POINTS_PER_TURN", 100)
+    folders = iter(range(1000))
+    monkeypatch.setattr(session, "fresh_path", lambda spark, name: f"{tmp_path}/{name}-{next(folders)}")
+    got = local_outlier_factor(spark.createDataFrame(pdf), ["a", "b", "c"], 9)
+    # Points, plan and densities are gone; the scores are still there.
+    assert len(list(tmp_path.iterdir())) == 1
+    lof = got.toPandas().set_index("id")["lof"].sort_index()
+    assert np.allclose(lof, brute_lof(pdf, ["a", "b", "c"], 9).sort_index(), rtol=1e-9)
+
+
+def test_queries_see_only_the_points_around_them():
+    x = np.random.default_rng(43).random((20_000, 2)) * 1000
+    blocks = list(knn._blocks(x, x, 20))
+    assert sorted(np.concatenate([rows for rows, _ in blocks])) == list(range(len(x)))
+    assert sum(len(rows) * len(seen) for rows, seen in blocks) < 1500 * len(x)
