@@ -4,6 +4,7 @@ full sort and against brute-force neighbours."""
 import numpy as np
 import pytest
 
+from tripsentinel.operators import knn
 from tripsentinel.operators.knn import _box_bound, _candidate_leaves, _reduce, build_kd_tree
 
 
@@ -55,3 +56,22 @@ def test_candidate_leaves_hold_every_true_neighbour(with_own):
     nn = _reduce("knn", ids, x, ids, x, None, k)
     for q, nbrs in nn.groupby("id")["neighbour_id"]:
         assert set(leaf[nbrs.to_numpy(dtype=int)]) <= set(cands[q])
+
+
+def test_few_leaves_are_looked_at_for_a_bound(monkeypatch):
+    x = np.random.default_rng(5).random((40_000, 2))
+    leaf = build_kd_tree(x, 12).leaf_of(x)
+    boxes, seen = leaf_boxes(x, leaf, 4096), []
+
+    def counted(maxd2, *args):
+        seen.append(maxd2.size)
+        return _box_bound(maxd2, *args)
+
+    monkeypatch.setattr(knn, "_box_bound", counted)
+    queries = x[np.argsort(leaf)[:512]]
+    found = _candidate_leaves(queries, *boxes, 9)
+    assert sum(seen) < len(queries) * 4096 / 4
+    bound = full_sort_bound(((np.maximum(abs(queries[:, None] - boxes[0]), abs(queries[:, None] - boxes[1]))) ** 2).sum(axis=2), boxes[2], 9)
+    gap = np.maximum(np.maximum(boxes[0] - queries[:, None], queries[:, None] - boxes[1]), 0)
+    for row, near in zip(found, (gap**2).sum(axis=2) <= bound[:, None] * (1 + 1e-9) + 1e-12):
+        assert row == np.nonzero(near)[0].tolist()
