@@ -5,7 +5,7 @@ import pytest
 from tripsentinel import session
 from tripsentinel.operators import knn
 from tripsentinel.operators.knn import knn_join, plan_neighbours
-from tripsentinel.operators.lof import iterated_lof, local_outlier_factor
+from tripsentinel.operators.lof import iterated_lof, local_outlier_factor, scored_rounds
 from tripsentinel.session import SHUFFLE_CLEANUP, shuffles_removed
 
 
@@ -171,3 +171,31 @@ def test_queries_see_only_the_points_around_them():
     blocks = list(knn._blocks(x, x, 20))
     assert sorted(np.concatenate([rows for rows, _ in blocks])) == list(range(len(x)))
     assert sum(len(rows) * len(seen) for rows, seen in blocks) < 1500 * len(x)
+
+
+def test_rounds_keep_few_tables_at_a_time(spark, monkeypatch, tmp_path):
+    pdf, at_once = random_points(47, 300), []
+
+    def fresh_path(spark, name):
+        at_once.append(len(list(tmp_path.iterdir())))
+        return f"{tmp_path}/{name}-{len(at_once)}"
+
+    monkeypatch.setattr(session, "fresh_path", fresh_path)
+    monkeypatch.setattr(knn, "POINTS_PER_TURN", 150)
+    (scores,) = scored_rounds(spark.createDataFrame(pdf), ["a", "b", "c"], [9])
+    assert max(at_once) <= 5
+    lof = scores.toPandas().set_index("id")["lof"].sort_index()
+    assert np.allclose(lof, brute_lof(pdf, ["a", "b", "c"], 9).sort_index(), rtol=1e-9)
+
+
+def test_spread_of_neighbours_needs_no_list_of_them(spark):
+    pdf, dims = random_points(53, 300, 40), ["a", "b", "c"]
+    plan = plan_neighbours(spark.createDataFrame(pdf), dims, 7, leaf_size=16, queries_per_task=20, points_per_task=30)
+    assert plan.sliced
+    got = knn.neighbour_values(plan, "spread").toPandas().set_index("id").sort_index()
+    x, near = pdf.set_index("id")[dims], brute_knn(pdf, dims, 7)
+    there = x.loc[near["neighbour_id"]].set_index(near["id"])
+    gap = (there - x.loc[near["id"]].to_numpy()) ** 2
+    assert len(got) == len(pdf)
+    assert np.allclose(np.stack(got["usual"]), there.groupby("id").mean().sort_index())
+    assert np.allclose(np.stack(got["gap"]), gap.groupby("id").sum().sort_index())
