@@ -111,3 +111,19 @@ def test_landed_trips_are_scored_from_the_stored_forest(spark, odd, tmp_path):
     history = StoredForest.load(spark, str(tmp_path / "f")).labelled(lof_jobs.lof_points(spark, odd), "id").toPandas()
     # The values below an interpolated percentile are those up to its position.
     assert (history["label"] == -1).sum() <= 0.05 * (len(history) - 1) + 1
+
+
+def test_path_lengths_equal_a_walk_down_the_tree():
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(500, 3))
+    tree = grow_tree(x[:100], rng, 7)
+
+    def walk(row):
+        node = 0
+        while tree["left"][node] >= 0:
+            node = tree["left" if row[tree["feature"][node]] <= tree["threshold"][node] else "right"][node]
+        return tree["value"][node]
+
+    want = [walk(row) for row in x]
+    assert path_lengths(x, tree, 64).tolist() == want
+    assert path_lengths(np.asfortranarray(x), tree, 7).tolist() == want
