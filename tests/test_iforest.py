@@ -126,4 +126,6 @@ def test_path_lengths_equal_a_walk_down_the_tree():
 
     want = [walk(row) for row in x]
     assert path_lengths(x, tree, 64).tolist() == want
-    assert path_lengths(np.asfortranarray(x), tree, 7).tolist() == want
+    # Trees that were stored have smaller integers.
+    stored = {name: np.array(v, dtype=np.int32 if name in ("feature", "left", "right") else float) for name, v in tree.items()}
+    assert path_lengths(np.asfortranarray(x), stored, 7).tolist() == want
