@@ -3,7 +3,7 @@ import pandas as pd
 import pytest
 
 from tripsentinel import session
-from tripsentinel.operators import knn
+from tripsentinel.operators import knn, lof
 from tripsentinel.operators.knn import knn_join, plan_neighbours
 from tripsentinel.operators.lof import iterated_lof, local_outlier_factor, scored_rounds
 from tripsentinel.session import SHUFFLE_CLEANUP, shuffles_removed
@@ -199,3 +199,25 @@ def test_spread_of_neighbours_needs_no_list_of_them(spark):
     assert len(got) == len(pdf)
     assert np.allclose(np.stack(got["usual"]), there.groupby("id").mean().sort_index())
     assert np.allclose(np.stack(got["gap"]), gap.groupby("id").sum().sort_index())
+
+
+def test_large_tables_are_joined_by_id_in_turns(spark, monkeypatch):
+    # Labels are glued, and outliers picked for the next round, one part of the ids at a time.
+    parts, write = [], lof.cut_in_turn
+
+    def counted(frames, name="stage"):
+        frames = list(frames)
+        parts.append(len(frames))
+        return write(frames, name)
+
+    pdf = random_points(59, 300)
+    points, dims = spark.createDataFrame(pdf), ["a", "b", "c"]
+    steps, last = iterated_lof(points, dims, (30, 20, 5))
+    monkeypatch.setattr(knn, "POINTS_PER_TURN", 100)
+    monkeypatch.setattr(lof, "cut_in_turn", counted)
+    again, last_again = iterated_lof(points, dims, (30, 20, 5), keep=["b"])
+    assert parts[:2] == [3, 3] and parts[-1] == 3
+    again = again.toPandas().set_index("id").sort_index()
+    assert (again.pop("b") == pdf.set_index("id")["b"].sort_index()).all()
+    assert again.equals(steps.toPandas().set_index("id").sort_index())
+    assert (last is None) == (last_again is None)
