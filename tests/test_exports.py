@@ -6,6 +6,7 @@ import pandas as pd
 
 from tripsentinel.plans import exports as ex
 from tripsentinel.plans.band_jobs import BAND_FLAGS_SQL
+from tripsentinel.sources.tsv import with_row_index
 from tests.compare import duck
 
 
@@ -37,6 +38,18 @@ def test_metrics_export_and_reload_round_trip(spark, odd):
     pd.testing.assert_frame_equal(a, b, check_dtype=False)
 
 
+def test_row_index_is_consecutive_and_needs_no_copy_of_the_rows(spark):
+    rows = [(None, "a"), (1, "a"), (1, "a"), (2, None), (None, None)] * 20
+    frame = spark.createDataFrame(rows, "number int, `a.b` string").repartition(7)
+    indexed = with_row_index(frame, "")
+    assert indexed.inputFiles() == []
+    found = indexed.collect()
+    assert sorted(r[0] for r in found) == list(range(100))
+    assert sorted(map(repr, (tuple(r[1:]) for r in found))) == sorted(map(repr, rows))
+    assert indexed.dtypes == [("", "bigint"), *frame.dtypes]
+    assert with_row_index(frame.where("number > 5"), "").collect() == []
+
+
 def test_feature_table_overwrites(spark, odd):
     path = os.path.join(tempfile.mkdtemp(prefix="ft-"), "features")
     first = ex.trip_feature_table(spark, odd, path).count()

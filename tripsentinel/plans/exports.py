@@ -17,7 +17,7 @@ from tripsentinel.operators.bands import band_flags
 from tripsentinel.operators.cleaning import complete_rows
 from tripsentinel.plans.features import with_trip_features
 from tripsentinel.schema import TRIP_COLUMNS, TRIP_SCHEMA
-from tripsentinel.session import checkpoint_root, fresh_path
+from tripsentinel.session import checkpoint_root, fresh_path, shuffles_removed
 from tripsentinel.sources.tables import distinct_trips, read_table, read_trips
 from tripsentinel.sources.tsv import read_tsv, with_row_index, write_tsv
 
@@ -73,9 +73,13 @@ def trip_metrics_export(spark: SparkSession, tables_dir: str, out_dir: str | Non
 def trip_metrics_reload(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the metrics with a leading unnamed row-index column, as a data
     frame export does, then read the file back by its header."""
+    import pyspark.pandas as ps
+
     out_dir = out_dir or fresh_path(spark, "trip-metrics-indexed")
     rows = trip_metrics(read_trips(spark, tables_dir))
-    write_tsv(with_row_index(rows, ""), out_dir)
+    # Reading the shuffled trips again for the row counts is cheaper than keeping a copy of them.
+    with shuffles_removed(spark), ps.option_context("compute.default_index_cache", "NONE"):
+        write_tsv(with_row_index(rows, ""), out_dir)
     return read_tsv(spark, out_dir, METRICS_SCHEMA, drop_leading_index=True)
 
 

@@ -6,8 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripsentinel.session import cut_lineage
-
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
@@ -42,22 +40,15 @@ def write_tsv(df: DataFrame, path: str, partition_by: str | None = None, sort_by
 
 def with_row_index(df: DataFrame, name: str = "") -> DataFrame:
     """Prefix a consecutive 0-based row index, computed without moving the
-    rows to one partition: per-partition row counts (one small row per
-    partition) give each partition its starting offset."""
-    base = cut_lineage(df.withColumn("__pid", F.spark_partition_id()).withColumn(
-        "__pos", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
-    ))
-    counts = base.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"))
-    from pyspark.sql import Window
+    rows to one partition: Spark counts the rows of each partition, which gives
+    the next one its starting offset.
 
-    offsets = counts.select(
-        "__pid", (F.sum("__n").over(Window.orderBy("__pid")) - F.col("__n")).alias("__off")
-    )
-    # One row per partition, so broadcasting the offsets is safe.
-    indexed = base.join(F.broadcast(offsets), on="__pid")
-    return indexed.select(
-        (F.col("__off") + F.col("__pos")).alias(name), *[F.col(f"`{c}`") for c in df.columns]
-    )
+    The rows are numbered when the frame is used. Between counting and numbering
+    Spark keeps them as ``compute.default_index_cache`` of its pandas API says;
+    with ``NONE`` it runs the last stage of ``df`` twice instead.
+    """
+    indexed = df.pandas_api().to_spark(index_col="__index")
+    return indexed.select(F.col("__index").alias(name), *[F.col(f"`{c}`") for c in df.columns])
 
 
 def read_tsv(spark: SparkSession, path: str, schema: T.StructType, drop_leading_index: bool = False) -> DataFrame:
