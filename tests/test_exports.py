@@ -6,6 +6,7 @@ import pandas as pd
 
 from tripsentinel.plans import exports as ex
 from tripsentinel.plans.band_jobs import BAND_FLAGS_SQL
+from tripsentinel.sources.tables import read_trips
 from tripsentinel.sources.tsv import with_row_index
 from tests.compare import duck
 
@@ -38,6 +39,12 @@ def test_metrics_export_and_reload_round_trip(spark, odd):
     pd.testing.assert_frame_equal(a, b, check_dtype=False)
 
 
+def test_metrics_are_derived_after_the_shuffle(spark, odd, capsys):
+    ex.trip_metrics(read_trips(spark, odd)).explain("formatted")
+    before, shuffle, after = capsys.readouterr().out.partition(") Exchange\n")
+    assert shuffle and "metres" not in before and "metres" in after
+
+
 def test_row_index_is_consecutive_and_needs_no_copy_of_the_rows(spark):
     rows = [(None, "a"), (1, "a"), (1, "a"), (2, None), (None, None)] * 20
     frame = spark.createDataFrame(rows, "number int, `a.b` string").repartition(7)

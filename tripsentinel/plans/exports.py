@@ -50,14 +50,13 @@ def trip_metrics(trips: DataFrame) -> DataFrame:
     """Complete, distinct trips with the exploratory double-radian metres,
     speed and signed coordinate differences."""
     metres = trip_metres(radian_inputs=True)
-    return distinct_trips(
-        complete_rows(trips).select(
-            *TRIP_COLUMNS,
-            metres.alias("metres"),
-            speed(metres).alias("speed"),
-            (F.col("dropoff_longitude") - F.col("pickup_longitude")).alias("longitude_dif"),
-            (F.col("dropoff_latitude") - F.col("pickup_latitude")).alias("latitude_dif"),
-        )
+    # Repeats go first, so that the shuffle carries none of the derived columns.
+    return distinct_trips(complete_rows(trips).select(*TRIP_COLUMNS)).select(
+        *TRIP_COLUMNS,
+        metres.alias("metres"),
+        speed(metres).alias("speed"),
+        (F.col("dropoff_longitude") - F.col("pickup_longitude")).alias("longitude_dif"),
+        (F.col("dropoff_latitude") - F.col("pickup_latitude")).alias("latitude_dif"),
     )
 
 
