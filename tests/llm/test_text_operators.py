@@ -13,7 +13,17 @@ import tiktoken
 import xxhash
 from pyspark.sql import functions as F
 
-from tripsentinel.llm import byte_bpe, fingerprints, licence_scan, main_text, near_duplicates, personal_data, quality, url_filter
+from tripsentinel.llm import (
+    byte_bpe,
+    fingerprints,
+    licence_scan,
+    main_text,
+    near_duplicates,
+    personal_data,
+    quality,
+    shingles,
+    url_filter,
+)
 
 
 @pytest.fixture(scope="module")
@@ -170,6 +180,42 @@ def test_edits_are_taken_from_the_next_lower_id(spark, odd_texts):
     assert fingerprints.compare_edits(documents(spark, ["x"]).limit(0)).count() == 0
 
 
+def hashes_after_edit(own, following):
+    return fingerprints.edited_hashes(
+        shingles.words(fingerprints.edit(own, following)),
+        len(shingles.words(following[: len(own) // 3])),
+        shingles.shingle_hashes(own, 5),
+        shingles.shingle_hashes(following, 5),
+    )
+
+
+def test_edited_texts_have_the_hashes_of_their_words():
+    draw = random.Random(9)
+
+    def text(size):
+        return "".join(draw.choice(["a", "Bc", "déf", "\u2003", "GHIJ"]) + draw.choice(["", " ", " ", "\n\t"]) for _ in range(size))
+
+    for size in [*range(60)] * 10 + [3000]:
+        own, following = text(size), text(draw.choice([0, 5, size, 2 * size]))
+        found = hashes_after_edit(own, following)
+        assert found.tolist() == shingles.shingle_hashes(fingerprints.edit(own, following), 5).tolist()
+        assert fingerprints.distinct(found).tolist() == np.unique(found).tolist()
+
+
+def test_edited_texts_are_hashed_at_the_cuts_only(monkeypatch):
+    hashed = []
+    monkeypatch.setattr(fingerprints, "run_hashes", lambda found, size: hashed.append(len(found)) or shingles.run_hashes(found, size))
+    hashes_after_edit(" ".join(map(str, range(3000))), " ".join(map(str, range(5000))))
+    assert sum(hashed) == 15
+
+
+def test_shingles_are_runs_of_words():
+    for text in (None, "", " \n", "One", "One  two", "a B\tc d É f", "x " * 50):
+        found = (text or "").encode().lower().split()
+        runs = [b" ".join(found[i : i + 3]) for i in range(max(len(found) - 2, min(len(found), 1)))]
+        assert shingles.shingle_hashes(text, 3).tolist() == [xxhash.xxh64_intdigest(run, 42) for run in runs]
+
+
 def test_sketches_estimate_containment():
     draw = random.Random(4)
     book = " ".join(f"w{draw.randrange(5000)}" for _ in range(20000))

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripsentinel.llm.shingles import shingle_hashes
+from tripsentinel.llm.shingles import run_hashes, shingle_hashes, words as words_of
 from tripsentinel.sources.tables import read_table
 
 SHINGLE_WORDS = 5
@@ -42,7 +42,13 @@ _LOWEST = -(2**63)
 def sketch(text: str | None, fraction: float = FRACTION, words: int = SHINGLE_WORDS) -> np.ndarray:
     """Distinct shingle hashes below ``fraction`` of the hash range, ascending;
     none for texts without words and for some short ones."""
-    return _below(np.unique(shingle_hashes(text, words)), fraction)
+    return _below(distinct(shingle_hashes(text, words)), fraction)
+
+
+def distinct(hashes: np.ndarray) -> np.ndarray:
+    """Each hash once, ascending, as ``np.unique`` gives them in several times the time."""
+    ordered = np.sort(hashes)
+    return ordered[np.append(True, ordered[1:] != ordered[:-1])] if len(ordered) else ordered
 
 
 def _below(hashes: np.ndarray, fraction: float = FRACTION) -> np.ndarray:
@@ -87,6 +93,28 @@ def edit(text: str, following: str) -> str:
     return text[: len(text) - third] + following[:third]
 
 
+def edited_hashes(edited: list[bytes], taken: int, own: np.ndarray, following: np.ndarray) -> np.ndarray:
+    """Shingle hashes of the words of an edited text, of which ``taken`` come from
+    the following text, given the shingle hashes of both whole texts.
+
+    The edit can cut or join the last word that it keeps and the first and last
+    that it takes. Shingles without these are those of the whole texts, in the
+    same order; only the others are hashed.
+    """
+    kept = len(edited) - taken - 1
+    if kept < SHINGLE_WORDS or taken <= SHINGLE_WORDS:
+        return run_hashes(edited, SHINGLE_WORDS)
+    first = kept - SHINGLE_WORDS + 1
+    return np.concatenate(
+        [
+            own[:first],
+            run_hashes(edited[first : first + 2 * SHINGLE_WORDS], SHINGLE_WORDS),
+            following[1 : taken - SHINGLE_WORDS],
+            run_hashes(edited[-SHINGLE_WORDS:], SHINGLE_WORDS),
+        ]
+    )
+
+
 def beside_next(docs: DataFrame) -> DataFrame:
     """Deal (doc_id, text) out by ranges of doc_id, each sorted from the highest.
 
@@ -139,10 +167,12 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = []
         for doc_id, text, ahead in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "ahead"))):
             text = text or ""
-            following = (doc_id, text, np.unique(shingle_hashes(text, SHINGLE_WORDS)), ahead)
+            every = shingle_hashes(text, SHINGLE_WORDS)
+            following = (doc_id, text, distinct(every), ahead, every)
             if own and not own[3]:
                 edited = edit(own[1], text)
-                hashes = np.unique(shingle_hashes(edited, SHINGLE_WORDS))
+                taken = len(words_of(text[: len(own[1]) // 3]))
+                hashes = distinct(edited_hashes(words_of(edited), taken, own[4], every))
                 (near_edited, in_edited), (near_next, in_next) = compared(own[2], hashes), compared(own[2], following[2])
                 rows.append(
                     (

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import partial
+from itertools import islice, repeat
 
 import numpy as np
 import xxhash
@@ -14,15 +14,15 @@ def words(text: str | None) -> list[bytes]:
 
 
 def shingle_hashes(text: str | None, length: int, seed: int = 42) -> np.ndarray:
+    """``run_hashes`` of the words of a text."""
+    return run_hashes(words(text), length, seed)
+
+
+def run_hashes(found: list[bytes], length: int, seed: int = 42) -> np.ndarray:
     """XXH64 of every run of ``length`` words joined by one space, repeats
     included. Fewer words are one shingle; no words give no hash."""
-    found = words(text)
     if not found:
         return np.empty(0, np.uint64)
     length = min(length, len(found))
-    joined = b" ".join(found)
-    sizes = np.fromiter(map(len, found), np.int64, len(found))
-    ends = np.cumsum(sizes + 1) - 1
-    starts = (ends - sizes)[: len(found) - length + 1].tolist()
-    shingles = map(joined.__getitem__, map(slice, starts, ends[length - 1 :].tolist()))
-    return np.fromiter(map(partial(xxhash.xxh64_intdigest, seed=seed), shingles), np.uint64, len(starts))
+    runs = map(b" ".join, zip(*(islice(found, first, None) for first in range(length))))
+    return np.fromiter(map(xxhash.xxh64_intdigest, runs, repeat(seed)), np.uint64, len(found) - length + 1)
