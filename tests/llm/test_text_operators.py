@@ -162,12 +162,22 @@ def test_document_groups_are_not_broadcast(spark, capsys):
 
 
 def test_close_pairs_are_not_broadcast(spark, capsys):
-    # A small table of fingerprints, of which the join makes 68 times as many rows.
+    # A small table of fingerprints, of which the join makes 8 times as many rows.
     near_duplicates.close_pairs(spark.range(1000).withColumnRenamed("id", "fp")).explain()
     plan = capsys.readouterr().out
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
+def test_both_sides_of_close_pairs_share_one_shuffle(spark, capsys):
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        near_duplicates.close_pairs(spark.range(1000).withColumnRenamed("id", "fp")).explain()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert "ReusedExchange" in capsys.readouterr().out
+
+
 def test_edits_are_taken_from_the_next_lower_id(spark, odd_texts):
     rows = by_id(fingerprints.compare_edits(documents(spark, odd_texts)))
     for i, row in enumerate(rows):

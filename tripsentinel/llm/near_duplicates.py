@@ -3,9 +3,10 @@
 The 64 bits of a fingerprint form a ring of four segments. If two fingerprints
 differ in at most three bits, then from some segment on the differences of
 each run of consecutive segments stay within its share of three: none in the
-first segment, at most one in the first two, two in the first three. The first
-two conditions make an equality join (32 bits against the 17 values within one
-bit), the third and the full distance are checked on the few pairs it finds.
+first segment, at most one in the first two, two in the first three. One
+difference leaves one half of the second segment equal, so the first two
+conditions make an equality join on the first segment and either half; the third
+and the full distance are checked on the few pairs it finds.
 
 Equal fingerprints are one vertex throughout, so groups of copies add no pairs.
 """
@@ -61,20 +62,26 @@ def close_pairs(distinct_fingerprints: DataFrame) -> DataFrame:
     """Pairs (a, b), a < b, of the distinct longs in column ``fp`` that differ
     in 1 to 3 bits; a pair may come more than once.
 
-    Each fingerprint becomes 68 rows here, so Spark's guess from the size of the
-    table would have them broadcast: the join has to shuffle instead.
+    Each fingerprint becomes 8 rows, one for each segment to begin with and half
+    of the next one. Both sides of the join are these rows, so Spark shuffles them
+    once. Its guess from the size of the table would have them broadcast: the join
+    has to shuffle instead.
     """
     turned = distinct_fingerprints.select(
         "fp", F.posexplode(F.array(*map(_from_segment, range(SEGMENTS)))).alias("first", "ring")
     )
-    left = turned.select(F.col("fp").alias("a"), F.col("ring").alias("ring_a"), "first", F.shiftright("ring", 32).alias("head"))
-    flips = F.array(F.lit(0).cast("long"), *(F.lit(1 << bit).cast("long") for bit in range(SEGMENT_BITS)))
-    right = turned.select(F.col("fp").alias("b"), F.col("ring").alias("ring_b"), "first", F.explode(flips).alias("flip"))
-    right = right.select("b", "ring_b", "first", F.shiftright("ring_b", 32).bitwiseXOR(F.col("flip")).alias("head"))
+    halves = F.array(*(F.shiftrightunsigned("ring", bits).bitwiseAND(0xFF) for bits in (40, 32)))
+    keyed = turned.select("fp", "ring", "first", F.shiftrightunsigned("ring", 48).alias("head"), F.posexplode(halves).alias("half", "next"))
+    keys = ["first", "head", "half", "next"]
+    left = keyed.select(F.col("fp").alias("a"), F.col("ring").alias("ring_a"), *keys)
+    right = keyed.select(F.col("fp").alias("b"), F.col("ring").alias("ring_b"), *keys)
     differing = F.col("ring_a").bitwiseXOR(F.col("ring_b"))
     return (
-        left.join(right.hint("merge"), ["first", "head"])
+        left.join(right.hint("merge"), keys)
         .where(F.col("a") < F.col("b"))
+        # Where both halves are equal, the first has found the pair.
+        .where((F.col("half") == 0) | (F.shiftrightunsigned(differing, 40) != 0))
+        .where(F.bit_count(F.shiftrightunsigned(differing, 2 * SEGMENT_BITS)) <= 1)
         .where(F.bit_count(F.shiftrightunsigned(differing, SEGMENT_BITS)) <= 2)
         .where(F.bit_count(differing) <= MAX_BITS)
         .select("a", "b")
