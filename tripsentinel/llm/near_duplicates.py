op6_near_duplicates: shuffle turned fingerprints without their join keys

Symptom: The join that finds close fingerprints moved most of what the whole query shuffles, because each of its rows held the fingerprint twice and three columns of keys cut from it.
Evidence: Over 0.51 GB the query wrote 77 MB of shuffle and read 133 MB; 111 MB of what it read belonged to this join.
Fix: Rows carry the turned fingerprint, its turn and a mask. Spark computes the key from these on both sides, and the few pairs found are turned back.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 471 -> 303 s, shuffle 0.58 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 23 -> 12 s, peak JVM execution memory of a task 239 -> 135 MB; at 6 GB of input CPU 2744 -> 1628 s, shuffle 5.77 -> 1.10 GB, spill 0.00 -> 0.00 GB, read 6.32 -> 6.29 GB, longest task 55 -> 32 s, peak JVM execution memory of a task 273 -> 235 MB; with hot keys, at 0.6 GB of input CPU 347 -> 340 s, shuffle 0.48 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 206 -> 145 MB.

@@ -52,10 +52,10 @@ def fingerprints(text: Column, words: int = SHINGLE_WORDS) -> Column:
     return hashed(text)
 
 
-def _from_segment(first: int) -> Column:
-    """The fingerprint turned so that segment ``first`` comes first."""
-    turn = first * SEGMENT_BITS
-    return F.shiftleft("fp", turn).bitwiseOR(F.shiftrightunsigned("fp", 64 - turn)) if turn else F.col("fp")
+def _turned(value: Column, bits: Column) -> Column:
+    """A long with its first ``bits`` bits moved to its end; all 64 leave it as it is,
+    for Spark shifts by 64 bits as by none."""
+    return F.call_function("shiftleft", value, bits).bitwiseOR(F.call_function("shiftrightunsigned", value, 64 - bits))
 
 
 def close_pairs(distinct_fingerprints: DataFrame) -> DataFrame:
@@ -64,27 +64,34 @@ def close_pairs(distinct_fingerprints: DataFrame) -> DataFrame:
 
     Each fingerprint becomes 8 rows, one for each segment to begin with and half
     of the next one. Both sides of the join are these rows, so Spark shuffles them
-    once. Its guess from the size of the table would have them broadcast: the join
-    has to shuffle instead.
+    once; what they are joined by follows from the turned fingerprint and is not
+    shuffled with it. Spark's guess from the size of the table would have them
+    broadcast: the join has to shuffle instead.
     """
-    turned = distinct_fingerprints.select(
-        "fp", F.posexplode(F.array(*map(_from_segment, range(SEGMENTS)))).alias("first", "ring")
+    turns = F.array(*(F.lit(first * SEGMENT_BITS) for first in range(SEGMENTS)))
+    # The first segment with either half of the second.
+    first_half, second_half = F.lit(-1 << 40), F.lit((-1 << 48) | (0xFF << 32))
+    rings = distinct_fingerprints.select("fp", F.explode(turns).alias("turn")).select(
+        "turn", _turned(F.col("fp"), F.col("turn")).alias("ring"), F.explode(F.array(first_half, second_half)).alias("mask")
     )
-    halves = F.array(*(F.shiftrightunsigned("ring", bits).bitwiseAND(0xFF) for bits in (40, 32)))
-    keyed = turned.select("fp", "ring", "first", F.shiftrightunsigned("ring", 48).alias("head"), F.posexplode(halves).alias("half", "next"))
-    keys = ["first", "head", "half", "next"]
-    left = keyed.select(F.col("fp").alias("a"), F.col("ring").alias("ring_a"), *keys)
-    right = keyed.select(F.col("fp").alias("b"), F.col("ring").alias("ring_b"), *keys)
-    differing = F.col("ring_a").bitwiseXOR(F.col("ring_b"))
+    a, b = F.col("left.ring"), F.col("right.ring")
+    turn, mask = F.col("left.turn"), F.col("left.mask")
+    alike = (
+        (turn == F.col("right.turn"))
+        & (mask == F.col("right.mask"))
+        & (a.bitwiseAND(mask) == b.bitwiseAND(F.col("right.mask")))
+    )
+    differing = a.bitwiseXOR(b)
     return (
-        left.join(right.hint("merge"), keys)
-        .where(F.col("a") < F.col("b"))
+        rings.alias("left")
+        .join(rings.alias("right").hint("merge"), alike)
         # Where both halves are equal, the first has found the pair.
-        .where((F.col("half") == 0) | (F.shiftrightunsigned(differing, 40) != 0))
+        .where((mask == first_half) | (F.shiftrightunsigned(differing, 40) != 0))
         .where(F.bit_count(F.shiftrightunsigned(differing, 2 * SEGMENT_BITS)) <= 1)
         .where(F.bit_count(F.shiftrightunsigned(differing, SEGMENT_BITS)) <= 2)
         .where(F.bit_count(differing) <= MAX_BITS)
-        .select("a", "b")
+        .select(_turned(a, 64 - turn).alias("a"), _turned(b, 64 - turn).alias("b"))
+        .where("a < b")
     )
 
 
